@@ -87,7 +87,7 @@ class AlertPlan:
     def delivered_missing_receipt(self) -> DataFrame:
         rule = self._receipt_rule()
         with_receipt = self.latest_receipt.select("order_id")
-        return self.rule_alerts(rule.group_id).join(with_receipt, "order_id", "left_anti")
+        return self.rule_alerts(rule.group_id).join(with_receipt, "order_id", "left_anti").select(*rules.ALERT_COLUMNS)
 
     @cached_property
     def alerts_union(self) -> DataFrame:

@@ -1,0 +1,97 @@
+-- Rows at each stage per rule.
+-- DuckDB, tables as views under their own names; day start 2026-12-30 00:00, run time 2026-12-30 13:40 UTC.
+WITH open_orders AS (
+    SELECT DISTINCT e.order_id, e.order_entity,
+           concat('Order ', d.number, ' from ', strftime(d.date, '%d.%m.%Y'), ' ', strftime(d.date, '%H:%M:%S')) AS order_label,
+           d.branch_id, b.name AS branch_name, d.user_id, u.name AS user_name
+    FROM order_elements e
+    JOIN order_docs d ON e.order_entity = d.order_entity
+    JOIN branch_hierarchy h ON d.branch_id = h.branch_id
+    JOIN branches b ON d.branch_id = b.branch_id
+    JOIN users u ON d.user_id = u.user_id
+    WHERE e.status = 1
+      AND (h.division_id IN ('ac527903-6e7e-4ce9-82df-3478d4662146', '6a6f0cc0-09fe-4ad1-b461-75b758aba2d5',
+                             '3712dee6-accd-4a0b-8467-02baf12832e7', '4e360133-a1ee-417d-8054-3c304c7891b9')
+           OR b.branch_id = 'd2eadb46-2df9-485f-a3fe-5f0ae6aa4607')
+      AND d.user_id NOT IN ('48a211ba-99b7-4ace-b404-5604096ae90e', '5b0e7c2a-91d4-4f6e-8a3b-2c7d9e1f0a64')
+),
+t1 AS (
+    SELECT l.timestamp, l.doc_type, o.order_label AS order_entity, l.order_id, 1 AS group_id,
+           'product_name to provide data' AS status, o.user_id, o.user_name
+    FROM order_logs l JOIN open_orders o ON l.order_id = o.order_id
+    WHERE l.status_id = 'ab70cbfa-3d38-44e9-93ab-28c97eda60df' AND l.timestamp >= TIMESTAMP '2026-12-30 00:00:00'
+),
+t2 AS (
+    SELECT l.timestamp, l.doc_type, o.order_label AS order_entity, l.order_id, 2 AS group_id,
+           CASE WHEN l.status_id = 'c077dca9-5055-436d-8b25-bd12fd566462' THEN 'Purchase approved' ELSE 'Purchase denied' END AS status,
+           o.user_id, o.user_name
+    FROM order_logs l JOIN open_orders o ON l.order_id = o.order_id
+    WHERE l.status_id IN ('c077dca9-5055-436d-8b25-bd12fd566462', 'f2692cbc-0aba-4dad-82e8-81ce2ea0738b')
+      AND l.timestamp >= TIMESTAMP '2026-12-30 00:00:00'
+),
+t3 AS (
+    SELECT l.timestamp, l.doc_type, o.order_label AS order_entity, l.order_id, 3 AS group_id,
+           'Order delivered' AS status, o.user_id, o.user_name
+    FROM order_logs l JOIN open_orders o ON l.order_id = o.order_id
+    WHERE l.status_id = '6dd68cf8-5e1c-40bf-88c0-08ed797798dd' AND l.timestamp >= TIMESTAMP '2026-12-30 00:00:00'
+),
+r1 AS (
+    SELECT DISTINCT c.order_id FROM order_logs c JOIN t1 ON c.order_id = t1.order_id AND c.timestamp >= t1.timestamp
+    WHERE c.status_id = 'ed2f03d8-06ce-4769-9bd1-11328c976a81'
+),
+r2 AS (
+    SELECT DISTINCT c.order_id FROM order_logs c
+    JOIN t2 ON c.order_id = t2.order_id AND t2.status = 'Purchase denied' AND c.timestamp >= t2.timestamp
+    WHERE c.status IN ('77fcaf27-3287-4cdc-a21d-400ab53cbd2e', '023bfd6d-df4e-4b9f-ade9-66f6d02292f2')
+),
+r3 AS (
+    SELECT DISTINCT c.order_id FROM order_logs c JOIN t3 ON c.order_id = t3.order_id AND c.timestamp >= t3.timestamp
+    WHERE c.status = '0d8fbd35-326a-418d-875a-b1d62bb0509a' AND c.timestamp >= TIMESTAMP '2026-12-30 00:00:00'
+),
+lr AS (
+    SELECT DISTINCT l.order_id, r.receipt_id,
+           concat('Receipt ', r.number, ' from ', strftime(r.timestamp, '%d.%m.%Y'), ' ', strftime(r.timestamp, '%H:%M:%S')) AS receipt
+    FROM order_logs l
+    JOIN (SELECT order_id, max(timestamp) AS ts FROM order_logs
+          WHERE status_type = 'c54b4044-3427-4d6a-9baf-8a1a9c956091' AND order_id IN (SELECT order_id FROM t3)
+          GROUP BY order_id) m ON l.order_id = m.order_id AND l.timestamp = m.ts
+    JOIN receipt_logs r ON r.receipt_id = l.status AND r.active_mode = 1 AND r.reserve_mode = 1
+    WHERE l.status_type = 'c54b4044-3427-4d6a-9baf-8a1a9c956091'
+),
+a1 AS (SELECT DISTINCT * FROM t1 WHERE order_id NOT IN (SELECT order_id FROM r1)),
+a2 AS (SELECT DISTINCT * FROM t2 WHERE order_id NOT IN (SELECT order_id FROM r2)),
+a3 AS (
+    SELECT DISTINCT t3.*, lr.receipt_id, lr.receipt FROM t3 JOIN lr ON t3.order_id = lr.order_id
+    WHERE t3.order_id NOT IN (SELECT order_id FROM r3)
+),
+au AS (
+    SELECT *, CAST(NULL AS VARCHAR) AS receipt_id, CAST(NULL AS VARCHAR) AS receipt FROM a1
+    UNION SELECT *, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR) FROM a2
+    UNION SELECT * FROM a3
+),
+lp AS (
+    SELECT l.order_id, p.product_name
+    FROM order_logs l
+    JOIN (SELECT order_id, max(timestamp) AS ts FROM order_logs
+          WHERE status_type = 'f7c568cd-5aa0-42aa-9849-a9c2e2ebafba' AND order_id IN (SELECT order_id FROM au)
+          GROUP BY order_id) m ON l.order_id = m.order_id AND l.timestamp = m.ts
+    JOIN products p ON p.id = l.status
+    WHERE l.status_type = 'f7c568cd-5aa0-42aa-9849-a9c2e2ebafba'
+),
+ae AS (SELECT au.*, lp.product_name FROM au LEFT JOIN lp ON au.order_id = lp.order_id),
+un AS (
+    SELECT ae.* FROM ae
+    WHERE NOT EXISTS (SELECT 1 FROM notification_logs n
+                      WHERE n.timestamp IS NOT DISTINCT FROM ae.timestamp
+                        AND n.order_id IS NOT DISTINCT FROM ae.order_id
+                        AND n.status IS NOT DISTINCT FROM ae.status)
+)
+SELECT g.group_id,
+  (SELECT count(*) FROM (SELECT group_id FROM t1 UNION ALL SELECT group_id FROM t2 UNION ALL SELECT group_id FROM t3) x WHERE x.group_id = g.group_id) AS n_triggers,
+  (SELECT count(*) FROM (SELECT 1 AS group_id, order_id FROM r1 UNION ALL SELECT 2, order_id FROM r2 UNION ALL SELECT 3, order_id FROM r3) x WHERE x.group_id = g.group_id) AS n_resolved,
+  (SELECT count(*) FROM au WHERE au.group_id = g.group_id) AS n_alerts,
+  (SELECT count(*) FROM ae WHERE ae.group_id = g.group_id) AS n_enriched,
+  (SELECT count(*) FROM un WHERE un.group_id = g.group_id) AS n_unsent,
+  CASE WHEN g.group_id = 1 THEN (SELECT count(*) FROM un WHERE group_id = 1 AND user_id IS NOT NULL)
+       ELSE (SELECT count(DISTINCT user_id) FROM un WHERE un.group_id = g.group_id) END AS n_messages
+FROM (SELECT 1 AS group_id UNION ALL SELECT 2 UNION ALL SELECT 3) g ORDER BY g.group_id

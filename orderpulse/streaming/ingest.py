@@ -59,12 +59,22 @@ def append_new_log_rows(batch: DataFrame, table_path: str) -> None:
     _new_rows(batch, table_path).write.mode("append").partitionBy("event_date").parquet(table_path)
 
 
-def log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The order log files under ``source_dir`` as a stream with the fixed log schema."""
+def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The order log under ``source`` as a stream with the fixed log schema.
+
+    ``source`` is a folder of Parquet files (new files are new rows), or a
+    single Parquet file, which is then streamed from its folder with a
+    file-name filter.
+    """
     reader = spark.readStream.schema(SCHEMAS["order_logs"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    files = spark.read.schema(SCHEMAS["order_logs"]).parquet(source).inputFiles()
+    path = source.rstrip("/")
+    if len(files) == 1 and files[0].rstrip("/").endswith(path.split("://")[-1]):
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def start_log_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
