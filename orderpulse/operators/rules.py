@@ -68,28 +68,67 @@ def anchor_condition(rule: Rule, as_of: datetime) -> Column:
     return F.col("status_id").isin(list(rule.anchor_ids)) & (F.col("timestamp") >= ts_lit(as_of))
 
 
+def all_triggers(order_logs: DataFrame, orders: DataFrame, rules: tuple[Rule, ...], as_of: datetime) -> DataFrame:
+    """Trigger rows of every rule in one log scan and one join with open orders.
+
+    Columns: the eight alert columns plus ``status_id``; a row whose status id
+    triggers several rules appears once per rule.
+    """
+    oo = orders.select(
+        "order_id", F.col("order_label").alias("_label"), F.col("user_id").alias("_user_id"), F.col("user_name").alias("_user_name")
+    )
+    ids = sorted({i for r in rules for i in r.trigger_ids})
+    rows = order_logs.filter(F.col("status_id").isin(ids) & (F.col("timestamp") >= ts_lit(as_of))).join(oo, "order_id")
+    per_rule = F.explode(
+        F.array(
+            *[
+                F.when(F.col("status_id").isin(list(r.trigger_ids)), F.struct(F.lit(r.group_id).cast("int").alias("g"), rule_label(r).alias("s")))
+                for r in rules
+            ]
+        )
+    ).alias("_rule")
+    return rows.select("*", per_rule).filter(F.col("_rule").isNotNull()).select(
+        F.col("timestamp"),
+        F.col("doc_type"),
+        F.col("_label").alias("order_entity"),
+        F.col("order_id"),
+        F.col("_rule.g").alias("group_id"),
+        F.col("_rule.s").alias("status"),
+        F.col("_user_id").alias("user_id"),
+        F.col("_user_name").alias("user_name"),
+        F.col("status_id"),
+    )
+
+
 def _resolver(rule: Rule) -> Column:
     return F.col(rule.resolver_column).isin(list(rule.resolver_values)) & F.col("timestamp").isNotNull()
 
 
-def settlement(order_logs: DataFrame, order_ids: DataFrame, rules: tuple[Rule, ...], as_of: datetime) -> DataFrame:
-    """Per open order: earliest anchor trigger and latest resolver time of every rule.
+def settlement(trigger_df: DataFrame, order_logs: DataFrame, rules: tuple[Rule, ...], as_of: datetime) -> DataFrame:
+    """Per triggered open order: earliest anchor trigger and latest resolver time of every rule.
 
-    Columns ``order_id``, ``first_anchor_<g>``, ``last_resolver_<g>``.  One
-    pass over the log rows at or after ``as_of`` that are anchors or resolvers
-    of some rule; aggregated before it is scoped to open orders so the shuffle
-    carries at most one partial row per order and task.
+    ``trigger_df`` is ``all_triggers`` (already scoped to open orders and the
+    day start).  Columns ``order_id``, ``first_anchor_<g>``, ``last_resolver_<g>``.
+    Resolvers are read only at or after ``as_of`` and aggregated per order
+    before the join, so the shuffle carries at most one partial row per order
+    and task however many rows one order has.
     """
+    anchors = trigger_df.groupBy("order_id").agg(
+        *[
+            F.min(F.when((F.col("group_id") == r.group_id) & F.col("status_id").isin(list(r.anchor_ids)), F.col("timestamp"))).alias(
+                f"first_anchor_{r.group_id}"
+            )
+            for r in rules
+        ]
+    )
     relevant = None
     aggs = []
     for r in rules:
-        a, res = anchor_condition(r, as_of), _resolver(r)
-        cond = a | res
-        relevant = cond if relevant is None else relevant | cond
-        aggs.append(F.min(F.when(a, F.col("timestamp"))).alias(f"first_anchor_{r.group_id}"))
+        res = _resolver(r)
+        relevant = res if relevant is None else relevant | res
         aggs.append(F.max(F.when(res, F.col("timestamp"))).alias(f"last_resolver_{r.group_id}"))
-    scoped = order_logs.filter((F.col("timestamp") >= ts_lit(as_of)) & relevant)
-    return scoped.groupBy("order_id").agg(*aggs).join(order_ids, "order_id", "left_semi")
+    resolvers = order_logs.filter((F.col("timestamp") >= ts_lit(as_of)) & relevant).groupBy("order_id").agg(*aggs)
+    return anchors.join(resolvers, "order_id", "left")
 
 
 def resolved(settled: DataFrame, rule: Rule) -> DataFrame:
@@ -99,12 +138,23 @@ def resolved(settled: DataFrame, rule: Rule) -> DataFrame:
 
 
 def resolved_orders(settled: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """All rules' settled orders as (group_id, order_id)."""
-    out = None
-    for r in rules:
-        part = resolved(settled, r).select(F.lit(r.group_id).cast("int").alias("group_id"), "order_id")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """All rules' settled orders as (group_id, order_id), from one pass over ``settled``."""
+    flags = F.array(
+        *[
+            F.when(F.col(f"last_resolver_{r.group_id}") >= F.col(f"first_anchor_{r.group_id}"), F.lit(r.group_id).cast("int"))
+            for r in rules
+        ]
+    )
+    return (
+        settled.select("order_id", F.explode(flags).alias("group_id"))
+        .filter(F.col("group_id").isNotNull())
+        .select("group_id", "order_id")
+    )
+
+
+def unsettled_all(trigger_df: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Rows of ``all_triggers`` whose (order, rule) is not settled (repeats kept; callers dedupe)."""
+    return trigger_df.join(resolved, ["order_id", "group_id"], "left_anti").select(*ALERT_COLUMNS)
 
 
 def unsettled(trigger_df: DataFrame, resolved_ids: DataFrame) -> DataFrame:

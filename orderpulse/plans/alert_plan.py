@@ -50,12 +50,18 @@ class AlertPlan:
     def rule(self, group_id: int) -> Rule:
         return self.settings.rule(group_id)
 
+    @cached_property
+    def all_triggers(self) -> DataFrame:
+        """Trigger rows of every rule, with ``status_id`` (one log scan, one join)."""
+        return rules.all_triggers(self.t.order_logs, self.open_orders, self.settings.rules, self.as_of)
+
     def triggers(self, group_id: int, keep_status_id: bool = False) -> DataFrame:
-        return rules.triggers(self.t.order_logs, self.open_orders, self.rule(group_id), self.as_of, keep_status_id)
+        rows = self.all_triggers.filter(F.col("group_id") == group_id)
+        return rows if keep_status_id else rows.select(*rules.ALERT_COLUMNS)
 
     @cached_property
     def settlement(self) -> DataFrame:
-        return rules.settlement(self.t.order_logs, self.open_order_ids, self.settings.rules, self.as_of)
+        return rules.settlement(self.all_triggers, self.t.order_logs, self.settings.rules, self.as_of)
 
     def resolved(self, group_id: int) -> DataFrame:
         return rules.resolved(self.settlement, self.rule(group_id))
@@ -64,9 +70,14 @@ class AlertPlan:
     def resolved_orders(self) -> DataFrame:
         return rules.resolved_orders(self.settlement, self.settings.rules)
 
+    @cached_property
+    def all_alerts(self) -> DataFrame:
+        """Unsettled trigger rows of every rule (without receipt columns), repeats kept."""
+        return rules.unsettled_all(self.all_triggers, self.resolved_orders)
+
     def rule_alerts(self, group_id: int) -> DataFrame:
-        """Unsettled triggers of a rule (without receipt columns)."""
-        return rules.unsettled(self.triggers(group_id), self.resolved(group_id))
+        """Unsettled triggers of a rule (without receipt columns), one row per distinct row."""
+        return self.all_alerts.filter(F.col("group_id") == group_id).distinct()
 
     # -- receipts and products -------------------------------------------------
     def _receipt_rule(self) -> Rule:
@@ -75,13 +86,17 @@ class AlertPlan:
     @cached_property
     def latest_receipt(self) -> DataFrame:
         rule = self._receipt_rule()
-        scope = self.triggers(rule.group_id).select("order_id").distinct()
+        scope = self.all_triggers.filter(F.col("group_id") == rule.group_id).select("order_id")
         return latest.latest_receipt(self.t.order_logs, self.t.receipt_logs, self.settings.receipt_kind, scope)
 
+    def _with_receipt(self) -> DataFrame:
+        rule = self._receipt_rule()
+        alerts = self.all_alerts.filter(F.col("group_id") == rule.group_id)
+        return alerts.join(self.latest_receipt, "order_id").select(*rules.CANDIDATE_COLUMNS)
+
     @cached_property
     def delivered_with_receipt(self) -> DataFrame:
-        rule = self._receipt_rule()
-        return self.rule_alerts(rule.group_id).join(self.latest_receipt, "order_id").select(*rules.CANDIDATE_COLUMNS).distinct()
+        return self._with_receipt().distinct()
 
     @cached_property
     def delivered_missing_receipt(self) -> DataFrame:
@@ -91,16 +106,9 @@ class AlertPlan:
 
     @cached_property
     def alerts_union(self) -> DataFrame:
-        parts = []
-        for r in self.settings.rules:
-            if r.needs_receipt:
-                parts.append(self.delivered_with_receipt)
-            else:
-                parts.append(rules.with_empty_receipt(self.rule_alerts(r.group_id)))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
+        plain = [r.group_id for r in self.settings.rules if not r.needs_receipt]
+        without = rules.with_empty_receipt(self.all_alerts.filter(F.col("group_id").isin(plain)))
+        return without.unionByName(self._with_receipt()).distinct()
 
     @cached_property
     def alerts_per_event(self) -> DataFrame:
@@ -119,12 +127,19 @@ class AlertPlan:
 
     @cached_property
     def latest_product(self) -> DataFrame:
-        scope = self.alerts_union.select("order_id").distinct()
+        """Latest product of every order with a candidate alert."""
+        return self._trigger_products.join(self.alerts_union.select("order_id"), "order_id", "left_semi")
+
+    @cached_property
+    def _trigger_products(self) -> DataFrame:
+        # Scoped to triggered orders, a superset of the alerted ones, so the
+        # enrichment does not depend on the candidate set it enriches.
+        scope = self.all_triggers.select("order_id")
         return latest.latest_product(self.t.order_logs, self.t.products, self.settings.product_kind, scope)
 
     @cached_property
     def alerts_enriched_unordered(self) -> DataFrame:
-        return self.alerts_union.join(self.latest_product, "order_id", "left").select(*ENRICHED_COLUMNS)
+        return self.alerts_union.join(self._trigger_products, "order_id", "left").select(*ENRICHED_COLUMNS)
 
     @cached_property
     def alerts_enriched(self) -> DataFrame:
