@@ -95,12 +95,14 @@ def backfill_rows(t: Tables, base_sent: DataFrame, first_day: date, last_day: da
     )
 
 
-def backfill_daily(spark: SparkSession, t: Tables, store: AlertStore, first_day: date, last_day: date,
-                   settings: AlertSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Replay every day of [first_day, last_day]; writes each day's outbox and sent rows as its own run."""
-    rows_all = backfill_rows(t, store.sent_log(), first_day, last_day, settings)
-    store.write_runs(rows_all.select(*SENT_COLUMNS, "run_id", "_day"), "staging")
-    staged = store.read_runs("staging").withColumn("_run_time", F.col("_day").cast("timestamp_ntz") + F.lit(RUN_CLOCK))
+def commit_and_write_runs(spark: SparkSession, store: AlertStore, rows: DataFrame, settings: AlertSettings) -> None:
+    """Stage, then write and commit outbox and sent rows of several runs at once.
+
+    ``rows`` carries the sent-log columns, ``run_id`` and ``_run_time`` (the
+    time each run's messages are dated).
+    """
+    store.write_runs(rows.select(*SENT_COLUMNS, "run_id", "_run_time"), "staging")
+    staged = store.read_runs("staging").join(rows.select("run_id").distinct(), "run_id", "left_semi")
     counts = {
         (r["run_id"], int(r["group_id"])): int(r["n"])
         for r in staged.groupBy("run_id", "group_id").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -115,6 +117,14 @@ def backfill_daily(spark: SparkSession, t: Tables, store: AlertStore, first_day:
     store.commit_runs("outbox", counts)
     store.write_runs(staged.select(*SENT_COLUMNS, "run_id"), "sent")
     store.commit_runs("sent", counts)
+
+
+def backfill_daily(spark: SparkSession, t: Tables, store: AlertStore, first_day: date, last_day: date,
+                   settings: AlertSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Replay every day of [first_day, last_day]; writes each day's outbox and sent rows as its own run."""
+    rows = backfill_rows(t, store.sent_log(), first_day, last_day, settings)
+    rows = rows.withColumn("_run_time", F.col("_day").cast("timestamp_ntz") + F.lit(RUN_CLOCK))
+    commit_and_write_runs(spark, store, rows, settings)
     day_ids = [(first_day + timedelta(days=i)).isoformat() for i in range((last_day - first_day).days + 1)]
     return store.appended().filter(F.col("run_id").isin(day_ids))
 

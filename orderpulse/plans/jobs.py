@@ -17,7 +17,7 @@ from orderpulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TIME, DEFAULT_SETTINGS,
 from orderpulse.functions.text import receipt_label as receipt_label_expr
 from orderpulse.functions.text import recipient_address as address_expr
 from orderpulse.operators import latest, orders, quality, reports, sent
-from orderpulse.plans import backfill, delivery
+from orderpulse.plans import backfill, delivery, hourly
 from orderpulse.plans.alert_plan import AlertPlan
 from orderpulse.plans.run import returned_rows, run_hourly_day, run_once, run_with_restart
 from orderpulse.plans.store import AlertStore, new_state_root
@@ -351,7 +351,7 @@ def alert_run_hourly_day(spark: SparkSession, base_dir: str, day: date = date(20
                          state_root: str | None = None) -> DataFrame:
     t = read_tables(spark, base_dir)
     store = _store(spark, t, "hourly", state_root)
-    return returned_rows(run_hourly_day(spark, t, store, day))
+    return returned_rows(hourly.hourly_day(spark, t, store, day))
 
 
 def message_delivery(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF, run_time: datetime = DEFAULT_RUN_TIME,

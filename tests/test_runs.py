@@ -101,18 +101,19 @@ def test_lookback_equals_unsent_at_earlier_day_start(spark, base, state_root):
     assert sum(expected.values()) > 0
 
 
-def test_hourly_day_laws(spark, base, state_root):
+def test_hourly_day_one_pass_equals_sequential_runs_and_laws(spark, base, state_root):
+    from orderpulse.plans import hourly
+
     t = read_tables(spark, base)
-    store = AlertStore(spark, state_root, t.notification_logs)
-    rows = run_hourly_day(spark, t, store, date(2026, 12, 30)).collect()
-    keys = collections.Counter((r["timestamp"], r["order_id"], r["status"], r["run_id"]) for r in rows)
+    fast = hourly.hourly_day(spark, t, AlertStore(spark, state_root + "-fast", t.notification_logs), date(2026, 12, 30))
+    slow = run_hourly_day(spark, t, AlertStore(spark, state_root + "-slow", t.notification_logs), date(2026, 12, 30))
+    assert bag(fast, NO_CODE + ["run_id"]) == bag(slow, NO_CODE + ["run_id"])
+    rows = fast.collect()
     per_key_runs = collections.defaultdict(set)
-    for (tm, o, s, run), _ in keys.items():
-        per_key_runs[(tm, o, s)].add(run)
-    assert all(len(v) == 1 for v in per_key_runs.values())
     for r in rows:
-        h = int(r["run_id"][:2])
-        assert r["timestamp"] < datetime(2026, 12, 30, h, 40)
+        per_key_runs[(r["timestamp"], r["order_id"], r["status"])].add(r["run_id"])
+        assert r["timestamp"] < datetime(2026, 12, 30, int(r["run_id"][:2]), 40)
+    assert all(len(v) == 1 for v in per_key_runs.values())
 
 
 def test_stream_in_several_files_equals_batch(spark, base, state_root):
