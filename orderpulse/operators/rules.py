@@ -104,31 +104,31 @@ def _resolver(rule: Rule) -> Column:
     return F.col(rule.resolver_column).isin(list(rule.resolver_values)) & F.col("timestamp").isNotNull()
 
 
-def settlement(trigger_df: DataFrame, order_logs: DataFrame, rules: tuple[Rule, ...], as_of: datetime) -> DataFrame:
-    """Per triggered open order: earliest anchor trigger and latest resolver time of every rule.
-
-    ``trigger_df`` is ``all_triggers`` (already scoped to open orders and the
-    day start).  Columns ``order_id``, ``first_anchor_<g>``, ``last_resolver_<g>``.
-    Resolvers are read only at or after ``as_of`` and aggregated per order
-    before the join, so the shuffle carries at most one partial row per order
-    and task however many rows one order has.
+def settlement(order_logs: DataFrame, rules: tuple[Rule, ...], as_of: datetime) -> DataFrame:
+    """Per order: earliest anchor trigger and latest resolver time of every rule.
+
+    Columns ``order_id``, ``first_anchor_<g>``, ``last_resolver_<g>``.  One
+    scan of the log rows at or after ``as_of`` (a resolver follows a trigger,
+    which follows the day start) and one aggregate, partial before the
+    shuffle, so an order with very many rows is reduced map-side.  Whether an
+    order is open does not change its minima and maxima, so the scope to open
+    orders is applied by the callers that need it.
     """
-    anchors = trigger_df.groupBy("order_id").agg(
-        *[
-            F.min(F.when((F.col("group_id") == r.group_id) & F.col("status_id").isin(list(r.anchor_ids)), F.col("timestamp"))).alias(
-                f"first_anchor_{r.group_id}"
-            )
-            for r in rules
-        ]
-    )
     relevant = None
     aggs = []
     for r in rules:
-        res = _resolver(r)
-        relevant = res if relevant is None else relevant | res
+        a, res = anchor_condition(r, as_of), _resolver(r)
+        cond = a | res
+        relevant = cond if relevant is None else relevant | cond
+        aggs.append(F.min(F.when(a, F.col("timestamp"))).alias(f"first_anchor_{r.group_id}"))
         aggs.append(F.max(F.when(res, F.col("timestamp"))).alias(f"last_resolver_{r.group_id}"))
-    resolvers = order_logs.filter((F.col("timestamp") >= ts_lit(as_of)) & relevant).groupBy("order_id").agg(*aggs)
-    return anchors.join(resolvers, "order_id", "left")
+    return order_logs.filter((F.col("timestamp") >= ts_lit(as_of)) & relevant).groupBy("order_id").agg(*aggs)
+
+
+def trigger_order_ids(order_logs: DataFrame, rules: tuple[Rule, ...], as_of: datetime) -> DataFrame:
+    """Orders with a trigger row of some rule at or after ``as_of`` (open or not)."""
+    ids = sorted({i for r in rules for i in r.trigger_ids})
+    return order_logs.filter(F.col("status_id").isin(ids) & (F.col("timestamp") >= ts_lit(as_of))).select("order_id")
 
 
 def resolved(settled: DataFrame, rule: Rule) -> DataFrame:

@@ -61,19 +61,40 @@ class AlertPlan:
 
     @cached_property
     def settlement(self) -> DataFrame:
-        return rules.settlement(self.all_triggers, self.t.order_logs, self.settings.rules, self.as_of)
+        """Anchor and resolver times per order (all orders with such rows today)."""
+        return rules.settlement(self.t.order_logs, self.settings.rules, self.as_of)
+
+    @cached_property
+    def triggered_open_ids(self) -> DataFrame:
+        return self.all_triggers.select("order_id")
+
+    @cached_property
+    def settlement_open(self) -> DataFrame:
+        """``settlement`` of open orders with a trigger today."""
+        return self.settlement.join(self.triggered_open_ids, "order_id", "left_semi")
 
     def resolved(self, group_id: int) -> DataFrame:
-        return rules.resolved(self.settlement, self.rule(group_id))
+        return rules.resolved(self.settlement_open, self.rule(group_id))
 
     @cached_property
     def resolved_orders(self) -> DataFrame:
+        return rules.resolved_orders(self.settlement_open, self.settings.rules)
+
+    @cached_property
+    def _settled_pairs(self) -> DataFrame:
+        # Unscoped: only used to remove rows from the (already scoped) triggers.
         return rules.resolved_orders(self.settlement, self.settings.rules)
 
+    @cached_property
+    def _trigger_scope(self) -> DataFrame:
+        # Orders with any trigger today, open or not: a superset of every
+        # scope the lookups need, read without repeating the open-order join.
+        return rules.trigger_order_ids(self.t.order_logs, self.settings.rules, self.as_of)
+
     @cached_property
     def all_alerts(self) -> DataFrame:
         """Unsettled trigger rows of every rule (without receipt columns), repeats kept."""
-        return rules.unsettled_all(self.all_triggers, self.resolved_orders)
+        return rules.unsettled_all(self.all_triggers, self._settled_pairs)
 
     def rule_alerts(self, group_id: int) -> DataFrame:
         """Unsettled triggers of a rule (without receipt columns), one row per distinct row."""
@@ -83,16 +104,22 @@ class AlertPlan:
     def _receipt_rule(self) -> Rule:
         return next(r for r in self.settings.rules if r.needs_receipt)
 
+    @cached_property
+    def _trigger_receipts(self) -> DataFrame:
+        scope = rules.trigger_order_ids(self.t.order_logs, (self._receipt_rule(),), self.as_of)
+        return latest.latest_receipt(self.t.order_logs, self.t.receipt_logs, self.settings.receipt_kind, scope)
+
     @cached_property
     def latest_receipt(self) -> DataFrame:
+        """Usable latest receipt of open orders delivered today."""
         rule = self._receipt_rule()
-        scope = self.all_triggers.filter(F.col("group_id") == rule.group_id).select("order_id")
-        return latest.latest_receipt(self.t.order_logs, self.t.receipt_logs, self.settings.receipt_kind, scope)
+        delivered = self.all_triggers.filter(F.col("group_id") == rule.group_id).select("order_id")
+        return self._trigger_receipts.join(delivered, "order_id", "left_semi")
 
     def _with_receipt(self) -> DataFrame:
         rule = self._receipt_rule()
         alerts = self.all_alerts.filter(F.col("group_id") == rule.group_id)
-        return alerts.join(self.latest_receipt, "order_id").select(*rules.CANDIDATE_COLUMNS)
+        return alerts.join(self._trigger_receipts, "order_id").select(*rules.CANDIDATE_COLUMNS)
 
     @cached_property
     def delivered_with_receipt(self) -> DataFrame:
@@ -101,14 +128,23 @@ class AlertPlan:
     @cached_property
     def delivered_missing_receipt(self) -> DataFrame:
         rule = self._receipt_rule()
-        with_receipt = self.latest_receipt.select("order_id")
+        with_receipt = self._trigger_receipts.select("order_id")
         return self.rule_alerts(rule.group_id).join(with_receipt, "order_id", "left_anti").select(*rules.ALERT_COLUMNS)
 
     @cached_property
     def alerts_union(self) -> DataFrame:
-        plain = [r.group_id for r in self.settings.rules if not r.needs_receipt]
-        without = rules.with_empty_receipt(self.all_alerts.filter(F.col("group_id").isin(plain)))
-        return without.unionByName(self._with_receipt()).distinct()
+        """Distinct candidates of all rules; rule-3 rows carry their latest receipt or are dropped.
+
+        The receipts join is a left join keyed by (order, rule) so the
+        unsettled triggers are read once for all rules.
+        """
+        rule = self._receipt_rule()
+        receipts = self._trigger_receipts.select(
+            "order_id", F.lit(rule.group_id).cast("int").alias("group_id"), "receipt_id", "receipt", F.lit(True).alias("_has_receipt")
+        )
+        joined = self.all_alerts.join(receipts, ["order_id", "group_id"], "left")
+        keep = (F.col("group_id") != rule.group_id) | F.col("_has_receipt").isNotNull()
+        return joined.filter(keep).select(*rules.CANDIDATE_COLUMNS).distinct()
 
     @cached_property
     def alerts_per_event(self) -> DataFrame:
@@ -117,7 +153,7 @@ class AlertPlan:
         for r in self.settings.rules:
             kept = rules.unsettled_per_event(self.triggers(r.group_id, keep_status_id=True), self.settlement, r)
             if r.needs_receipt:
-                parts.append(kept.join(self.latest_receipt, "order_id").select(*rules.CANDIDATE_COLUMNS))
+                parts.append(kept.join(self._trigger_receipts, "order_id").select(*rules.CANDIDATE_COLUMNS))
             else:
                 parts.append(rules.with_empty_receipt(kept))
         out = parts[0]
@@ -134,8 +170,7 @@ class AlertPlan:
     def _trigger_products(self) -> DataFrame:
         # Scoped to triggered orders, a superset of the alerted ones, so the
         # enrichment does not depend on the candidate set it enriches.
-        scope = self.all_triggers.select("order_id")
-        return latest.latest_product(self.t.order_logs, self.t.products, self.settings.product_kind, scope)
+        return latest.latest_product(self.t.order_logs, self.t.products, self.settings.product_kind, self._trigger_scope)
 
     @cached_property
     def alerts_enriched_unordered(self) -> DataFrame:

@@ -239,7 +239,7 @@ def daily_trigger_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resolution_delay(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     p = _plan(spark, base_dir, as_of)
-    return reports.resolution_delay(p.t.order_logs, p.settlement, p.settings.rules, as_of)
+    return reports.resolution_delay(p.t.order_logs, p.settlement_open, p.settings.rules, as_of)
 
 
 def unsent_alert_age(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
