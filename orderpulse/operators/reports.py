@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.config import AlertSettings, Rule
+from orderpulse.config import Rule
 from orderpulse.functions.text import ts_lit
 from orderpulse.operators.messages import DIGEST_RULES
 

@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.config import AlertSettings, Rule
+from orderpulse.config import Rule
 from orderpulse.functions.text import ts_lit
 
 ALERT_COLUMNS = ["timestamp", "doc_type", "order_entity", "order_id", "group_id", "status", "user_id", "user_name"]

@@ -22,6 +22,22 @@ from orderpulse.sources.tables import Tables
 ENRICHED_COLUMNS = rules.CANDIDATE_COLUMNS + ["product_name"]
 
 
+def attach_author_codes(rows: DataFrame, settings: AlertSettings, by: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``author_id`` (double, as the sent log stores it): a recipient code per rule 2 and 3, NULL for rule 1.
+
+    ``by`` adds leading keys, e.g. ``run_id`` when rows of several runs are coded at once.
+    """
+    digest = rows.filter(F.col("group_id").isin(list(messages.DIGEST_RULES)))
+    codes = dense_codes(digest, [*by, "group_id"], "user_id", settings.code_buckets, out="author_id").select(
+        *[F.col(c).alias(f"_c_{c}") for c in (*by, "group_id", "user_id")], "author_id"
+    )
+    cond = F.col("user_id").eqNullSafe(F.col("_c_user_id"))
+    for c in (*by, "group_id"):
+        cond = cond & (F.col(c) == F.col(f"_c_{c}"))
+    out = rows.join(codes, cond, "left").withColumn("author_id", F.col("author_id").cast("double"))
+    return out.drop(*[f"_c_{c}" for c in (*by, "group_id", "user_id")])
+
+
 class AlertPlan:
     """All stages of an alert run for tables ``t`` and day start ``as_of``."""
 
@@ -210,9 +226,7 @@ class AlertPlan:
     @cached_property
     def run_rows(self) -> DataFrame:
         """Unsent rows with ``author_id`` as the sent log stores it (NULL for rule 1)."""
-        codes = self.user_codes.select(F.col("group_id").alias("_g"), F.col("user_id").alias("_u"), "author_id")
-        cond = (F.col("group_id") == F.col("_g")) & F.col("user_id").eqNullSafe(F.col("_u"))
-        return self.unsent.join(codes, cond, "left").select(*ENRICHED_COLUMNS, F.col("author_id").cast("double").alias("author_id"))
+        return attach_author_codes(self.unsent, self.settings).select(*ENRICHED_COLUMNS, "author_id")
 
     # -- messages ----------------------------------------------------------------
     @cached_property

@@ -28,9 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TIME, DEFAULT_SETTINGS, AlertSettings
-from orderpulse.operators import latest, messages, rules, sent
-from orderpulse.operators.numbering import dense_codes
-from orderpulse.plans.alert_plan import ENRICHED_COLUMNS, AlertPlan
+from orderpulse.operators import messages, rules, sent
+from orderpulse.plans.alert_plan import ENRICHED_COLUMNS, AlertPlan, attach_author_codes
 from orderpulse.plans.run import run_once
 from orderpulse.plans.store import AlertStore
 from orderpulse.sources.tables import SENT_COLUMNS, Tables
@@ -64,19 +63,18 @@ def backfill_rows(t: Tables, base_sent: DataFrame, first_day: date, last_day: da
                   settings: AlertSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Rows every replayed day appends, with ``run_id`` = the day as ``yyyy-MM-dd``."""
     plan = AlertPlan(t.replace(notification_logs=base_sent), _midnight(first_day), settings=settings)
-    parts = []
-    for r in settings.rules:
-        trig = plan.triggers(r.group_id)
-        if r.needs_receipt:
-            parts.append(trig.join(plan.latest_receipt, "order_id").select(*rules.CANDIDATE_COLUMNS))
-        else:
-            parts.append(rules.with_empty_receipt(trig))
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    cands = cands.distinct()
-    products = latest.latest_product(t.order_logs, t.products, settings.product_kind, cands.select("order_id").distinct())
-    enriched = cands.join(products, "order_id", "left").select(*ENRICHED_COLUMNS)
+    receipt_rule = next(r for r in settings.rules if r.needs_receipt)
+    receipts = plan._trigger_receipts.select(
+        "order_id", F.lit(receipt_rule.group_id).cast("int").alias("group_id"), "receipt_id", "receipt", F.lit(True).alias("_has_receipt")
+    )
+    keep = (F.col("group_id") != receipt_rule.group_id) | F.col("_has_receipt").isNotNull()
+    cands = (
+        plan.all_triggers.join(receipts, ["order_id", "group_id"], "left")
+        .filter(keep)
+        .select(*rules.CANDIDATE_COLUMNS)
+        .distinct()
+    )
+    enriched = cands.join(plan._trigger_products, "order_id", "left").select(*ENRICHED_COLUMNS)
     first_open = F.greatest(F.lit(first_day), F.coalesce(F.date_add(F.to_date("settled_until"), 1), F.lit(first_day)))
     dated = (
         enriched.join(settled_until(plan), ["order_id", "group_id"], "left")
@@ -85,24 +83,19 @@ def backfill_rows(t: Tables, base_sent: DataFrame, first_day: date, last_day: da
         .drop("settled_until")
     )
     unsent = sent.drop_sent(dated, plan.sent_keys).withColumn("run_id", F.date_format("_day", "yyyy-MM-dd"))
-    codes = dense_codes(
-        unsent.filter(F.col("group_id").isin(list(messages.DIGEST_RULES))), ["run_id", "group_id"], "user_id",
-        settings.code_buckets, out="author_id",
-    ).select(F.col("run_id").alias("_r"), F.col("group_id").alias("_g"), F.col("user_id").alias("_u"), "author_id")
-    cond = (F.col("run_id") == F.col("_r")) & (F.col("group_id") == F.col("_g")) & F.col("user_id").eqNullSafe(F.col("_u"))
-    return unsent.join(codes, cond, "left").select(
-        *ENRICHED_COLUMNS, F.col("author_id").cast("double").alias("author_id"), "run_id", "_day"
-    )
+    return unsent.select(*ENRICHED_COLUMNS, "run_id", "_day")
 
 
-def commit_and_write_runs(spark: SparkSession, store: AlertStore, rows: DataFrame, settings: AlertSettings) -> None:
+def commit_and_write_runs(spark: SparkSession, store: AlertStore, rows: DataFrame, settings: AlertSettings,
+                          run_ids: list[str]) -> None:
     """Stage, then write and commit outbox and sent rows of several runs at once.
 
-    ``rows`` carries the sent-log columns, ``run_id`` and ``_run_time`` (the
-    time each run's messages are dated).
+    ``rows`` carries the candidate columns with product, ``run_id`` and
+    ``_run_time`` (the time each run's messages are dated).  Recipient codes
+    are assigned per run from the staged rows, so the plan runs once.
     """
-    store.write_runs(rows.select(*SENT_COLUMNS, "run_id", "_run_time"), "staging")
-    staged = store.read_runs("staging").join(rows.select("run_id").distinct(), "run_id", "left_semi")
+    store.write_runs(rows.select(*ENRICHED_COLUMNS, "run_id", "_run_time"), "staging")
+    staged = attach_author_codes(store.read_runs("staging").filter(F.col("run_id").isin(run_ids)), settings, by=("run_id",))
     counts = {
         (r["run_id"], int(r["group_id"])): int(r["n"])
         for r in staged.groupBy("run_id", "group_id").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -124,8 +117,8 @@ def backfill_daily(spark: SparkSession, t: Tables, store: AlertStore, first_day:
     """Replay every day of [first_day, last_day]; writes each day's outbox and sent rows as its own run."""
     rows = backfill_rows(t, store.sent_log(), first_day, last_day, settings)
     rows = rows.withColumn("_run_time", F.col("_day").cast("timestamp_ntz") + F.lit(RUN_CLOCK))
-    commit_and_write_runs(spark, store, rows, settings)
     day_ids = [(first_day + timedelta(days=i)).isoformat() for i in range((last_day - first_day).days + 1)]
+    commit_and_write_runs(spark, store, rows, settings, day_ids)
     return store.appended().filter(F.col("run_id").isin(day_ids))
 
 

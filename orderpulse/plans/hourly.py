@@ -35,8 +35,6 @@ from orderpulse.operators.latest import usable_receipts
 from orderpulse.plans.alert_plan import ENRICHED_COLUMNS, AlertPlan
 from orderpulse.plans.backfill import commit_and_write_runs
 from orderpulse.plans.store import AlertStore
-from orderpulse.operators.numbering import dense_codes
-from orderpulse.operators.messages import DIGEST_RULES
 
 HOURS = 24
 
@@ -126,13 +124,7 @@ def hourly_rows(t, base_sent: DataFrame, day: date, settings: AlertSettings = DE
     unsent = unsent.withColumn("run_id", F.format_string(f"%02d:{minute:02d}", F.col("h"))).withColumn(
         "_run_time", ts_lit(first_run) + F.make_interval(hours=F.col("h"))
     )
-    codes = dense_codes(
-        unsent.filter(F.col("group_id").isin(list(DIGEST_RULES))), ["run_id", "group_id"], "user_id", settings.code_buckets, out="author_id"
-    ).select(F.col("run_id").alias("_r"), F.col("group_id").alias("_g"), F.col("user_id").alias("_u"), "author_id")
-    cond = (F.col("run_id") == F.col("_r")) & (F.col("group_id") == F.col("_g")) & F.col("user_id").eqNullSafe(F.col("_u"))
-    return unsent.join(codes, cond, "left").select(
-        *ENRICHED_COLUMNS, F.col("author_id").cast("double").alias("author_id"), "run_id", "_run_time"
-    )
+    return unsent.select(*ENRICHED_COLUMNS, "run_id", "_run_time")
 
 
 def hourly_day(spark: SparkSession, t, store: AlertStore, day: date, settings: AlertSettings = DEFAULT_SETTINGS,
@@ -140,5 +132,5 @@ def hourly_day(spark: SparkSession, t, store: AlertStore, day: date, settings: A
     """Compute and commit all hourly runs of ``day``; returns the rows they appended."""
     rows = hourly_rows(t, store.sent_log(), day, settings, minute)
     run_ids = [f"{h:02d}:{minute:02d}" for h in range(HOURS)]
-    commit_and_write_runs(spark, store, rows, settings)
+    commit_and_write_runs(spark, store, rows, settings, run_ids)
     return store.appended().filter(F.col("run_id").isin(run_ids))

@@ -19,7 +19,7 @@ from orderpulse.functions.text import recipient_address as address_expr
 from orderpulse.operators import latest, orders, quality, reports, sent
 from orderpulse.plans import backfill, delivery, hourly
 from orderpulse.plans.alert_plan import AlertPlan
-from orderpulse.plans.run import returned_rows, run_hourly_day, run_once, run_with_restart
+from orderpulse.plans.run import returned_rows, run_once, run_with_restart
 from orderpulse.plans.store import AlertStore, new_state_root
 from orderpulse.sources.tables import SENT_COLUMNS, Tables, read_tables
 

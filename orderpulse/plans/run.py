@@ -13,15 +13,16 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderpulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TIME, DEFAULT_SETTINGS, AlertSettings
 from orderpulse.functions.text import ts_lit
 from orderpulse.operators import messages
-from orderpulse.plans.alert_plan import ENRICHED_COLUMNS, AlertPlan
+from orderpulse.plans.alert_plan import ENRICHED_COLUMNS, AlertPlan, attach_author_codes
 from orderpulse.plans.store import AlertStore
 from orderpulse.sources.tables import SCHEMAS, SENT_COLUMNS, Tables
 
-RUN_ROW_SCHEMA = SCHEMAS["notification_logs"]
+RUN_ROW_SCHEMA = StructType([f for f in SCHEMAS["notification_logs"].fields if f.name != "author_id"])
 
 
 class RunStopped(RuntimeError):
@@ -63,9 +64,9 @@ def run_once(
         return store.appended(run_id)
     if not store.committed(run_id, "staging"):
         plan = AlertPlan(t.replace(notification_logs=store.sent_log()), as_of, run_time, settings)
-        store.write_partition(plan.run_rows, "staging", run_id)
+        store.write_partition(plan.unsent.select(*ENRICHED_COLUMNS), "staging", run_id)
         store.commit(run_id, "staging", {})
-    rows = store.staged(run_id, RUN_ROW_SCHEMA).select(*SENT_COLUMNS)
+    rows = attach_author_codes(store.staged(run_id, RUN_ROW_SCHEMA), settings).select(*SENT_COLUMNS)
     counts = rule_counts(rows)
     if stop_after == "staging":
         raise RunStopped(run_id)
