@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm import contamination, packing, page_text, personal_data, prefix_counts, quality_rules, token_files, web_archives
+from orderpulse.llm import contamination, packing, page_text, personal_data, prefix_counts, quality_model, quality_rules, token_files, web_archives
 from orderpulse.llm.shared import new_folder
 
 
@@ -89,6 +89,16 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.apply_quality_rules(table(spark, folder, "documents"))
 
 
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Quality of every document, learned from good ones outside the held-out fifth and unlabelled ones."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    good = table(spark, folder, "labels").filter((F.col("quality") == 1) & ~held_out)
+    model = quality_model.learn_quality(docs, good, docs.filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages with repeated payloads stored once, then list the records as read back."""
     out = new_folder(spark, "archives")
