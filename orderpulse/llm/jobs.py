@@ -9,7 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm import contamination, packing, page_text, personal_data, prefix_counts, quality_model, quality_rules, token_files, web_archives
+from orderpulse.llm import (
+    contamination,
+    near_duplicates,
+    packing,
+    page_text,
+    personal_data,
+    prefix_counts,
+    quality_model,
+    quality_rules,
+    token_files,
+    web_archives,
+)
 from orderpulse.llm.shared import new_folder
 
 
@@ -86,7 +97,12 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
-    return quality_rules.apply_quality_rules(table(spark, folder, "documents"))
+    return quality_rules.apply_quality_rules(table(spark, folder, "documents")).drop("removed_lines")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))
 
 
 def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:

@@ -119,10 +119,10 @@ def apply_quality_rules(
     host_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
-    """The measures of ``text_measures`` with ``n_removed`` and the verdict ``kept``.
+    """The measures of ``text_measures`` with ``n_removed``, ``removed_lines`` and the verdict ``kept``.
 
     ``n_removed`` counts the words of lines that over ``max_docs`` texts of the
-    document's host repeat.  A document that passes the base rules is rejected if
+    document's host repeat, and ``removed_lines`` has their hashes.  A document that passes the base rules is rejected if
     less than ``min_left`` percent of its words remain.  A null host is a host of
     its own.  Returns a row per document; ids must be unique, null ids are kept
     with nothing removed.
@@ -132,8 +132,26 @@ def apply_quality_rules(
         F.col(id_col), F.coalesce(host_col, F.lit("")).alias("host"), F.explode(F.split(text_col, "\n")).alias("text")
     ).filter(F.length("text") <= 40 * max_words)
     hashed = lines.select(id_col, "host", F.xxhash64(_normalised(F.col("text"))).alias("line"), F.size(_words(F.col("text"))).alias("n"))
-    removed = hashed.join(frequent, ["host", "line"]).groupBy(id_col).agg(F.sum("n").alias("n_removed"))
+    removed = hashed.join(frequent, ["host", "line"]).groupBy(id_col).agg(F.sum("n").alias("n_removed"), F.collect_set("line").alias("removed_lines"))
     out = text_measures(docs, id_col, text_col).join(removed, id_col, "left")
     out = out.withColumn("n_removed", F.coalesce("n_removed", F.lit(0)).cast("long"))
     left = 100 * (F.col("n_words") - F.col("n_removed"))
     return out.withColumn("kept", ~F.col("base_failed") & (left >= min_left * F.col("n_words")))
+
+
+def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text") -> DataFrame:
+    """The documents that the quality rules keep, without the lines that their host repeats; other columns unchanged.
+
+    Rows without an id stay as they are.
+    """
+    verdicts = apply_quality_rules(docs, id_col=id_col, host_col=host_col, text_col=text_col)
+    verdicts = verdicts.filter(F.col("kept").eqNullSafe(False) | F.col("removed_lines").isNotNull())
+    changes = stored(verdicts.select(F.col(id_col).alias("changed_id"), F.struct("kept", "removed_lines").alias("change")), "changes")
+    joined = docs.withColumn("original", F.struct(*docs.columns)).select("original").join(
+        changes, F.col(f"original.{id_col}") == F.col("changed_id"), "left"
+    )
+    text, gone = F.col(f"original.{text_col}"), F.col("change.removed_lines")
+    left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(gone, F.xxhash64(_normalised(line))))
+    cleaned = F.when(gone.isNull(), text).otherwise(F.array_join(left, "\n"))
+    columns = [cleaned.alias(c) if c == text_col else F.col(f"original.{c}") for c in docs.columns]
+    return joined.filter(F.coalesce("change.kept", F.lit(True))).select(columns)
