@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from orderpulse.llm.tokens import LETTER, MEMORY, SPACE
+from orderpulse.llm.tokens import BYTE_LETTERS, LETTER, MEMORY, SPACE
 
 #: Plain words, the punctuation that ends them, and white space with what follows it.
 #: The tokens of a prefix of such a unit depend on nothing outside it.
@@ -29,10 +29,6 @@ UNIT = re.compile(
 PLAIN = re.compile(f" ?[{LETTER}]+|[.,;:!?]+")
 BLANK = re.compile(f"[{SPACE}]*")
 
-#: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, from U+0100 on.
-PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
-
 
 class PrefixCounter(dict):
     """Changes of the token count at each character of a unit, by unit.

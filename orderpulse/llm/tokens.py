@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, pairwise
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Unicode white space, as the tokenizers' split patterns understand it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-#: Latin letters.
-LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u017f"
+#: Latin letters, without the one whose lower case has a mark of its own.
+LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f"
 
 #: Pieces that merges never cross: plain words with the one space before them,
 #: the punctuation that ends them, anything else up to white space, white space.
@@ -21,17 +24,41 @@ PIECE = re.compile(
     f" ?[{LETTER}]+(?=[{SPACE}.,;:!?]|$)|[.,;:!?]+(?=[{SPACE}]|$)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
-#: Characters of distinct pieces that a worker process remembers, about 250 MB in all.
+#: What keeps a text from being cut by replacement: white space other than single
+#: blanks and line ends, and marks that follow anything but a letter or digit.
+OTHER_SPACE = [chr(c) for c in [*b"\t\r\x0b\x0c\x85\xa0\x01", 0x130, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]]
+OTHER_SPACE += ["  ", "\n\n", " \n", "\n "]
+MARK_AFTER_MARK = re.compile(r"[.,](?=\s)(?<=[\W_].)")
+
+PLAIN = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
+
+#: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+#: Characters of distinct pieces that a worker process remembers, about 200 MB in all.
 MEMORY = 10_000_000
 
+#: Characters of text handled at once.
+SLICE = 1_000_000
+
+
+def pieces(text: str) -> list[str]:
+    """The text cut where no merge can cross."""
+    if any(c in text for c in OTHER_SPACE) or MARK_AFTER_MARK.search(text):
+        return PIECE.findall(text)
+    cut = text.replace(" ", "\x01 ").replace("\n", "\x01\n\x01").replace(",\x01", "\x01,\x01").replace(".\x01", "\x01.\x01")
+    return cut.split("\x01")
+
 
 class TextEncoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     For tokenizers that split at white space before merging (byte-level and
-    word-end BPE), a text's ids are those of its words one after the other, so
-    repeated pieces cost a lookup.  Texts that contain one of the tokenizer's
-    special strings go to the tokenizer whole.
+    word-end BPE), a text's ids are those of its pieces one after the other, so
+    repeated pieces cost a lookup.  New plain words go straight to the
+    tokenizer's merge model.  Texts that contain one of the tokenizer's special
+    strings go to the tokenizer whole.
     """
 
     def __init__(self, path: str):
@@ -39,40 +66,64 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-        self.known: dict[str, bytes] = {}
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.lowers = self._encode(["A"]) == self._encode(["a"])
+        self.drops_blank = self._encode([" a"]) == self._encode(["a"])
+        probes = [" The", "the", " Été", "Straße", " international"]
+        self.direct = self._merge(probes) == self._encode(probes)
+        self.known: dict[str, bytes] = {"": b""}
         self.held = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def ids(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers; none for a null or empty text."""
-        if self.held > MEMORY:
-            self.known, self.held = {}, 0
-        out, later, known = [], [], self.known.get
-        for i, text in enumerate(texts):
-            if not text:
-                out.append(b"")
-            elif self.special.search(text):
-                out.append(self._encode([text])[0])
-            else:
-                pieces = PIECE.findall(text)
-                found = list(map(known, pieces))
-                if None in found:
-                    later.append((i, pieces, found))
-                    out.append(None)
-                else:
-                    out.append(b"".join(found))
-        new = list({p for _, pieces, found in later for p, ids in zip(pieces, found) if ids is None})
+    def _merge(self, words: list[str]) -> list[bytes]:
+        """Ids of plain words, without the steps that leave these as they are."""
+        joined = "\n".join(words)
+        if self.lowers:
+            joined = joined.lower()
+        if self.drops_blank:
+            joined = joined.replace(" ", "")
+        letters = joined.encode().decode("latin-1").translate(BYTE_LETTERS).split(chr(BYTE_LETTERS[10]))
+        found = self.merges.encode(letters, is_pretokenized=True, add_special_tokens=False)
+        ids = array("I", found.ids).tobytes()
+        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+        return [ids[4 * a : 4 * b] for a, b in pairwise(accumulate(sizes.tolist(), initial=0))]
+
+    def _learn(self, new: list[str]) -> None:
+        plain = [p for p in new if PLAIN.fullmatch(p)] if self.direct else []
+        if plain:
+            self.known.update(zip(plain, self._merge(plain)))
+            new = [p for p in new if p not in self.known]
         self.known.update(zip(new, self._encode(new)))
-        self.held += sum(map(len, new))
-        for i, pieces, _ in later:
-            out[i] = b"".join(map(self.known.__getitem__, pieces))
+
+    def _slice(self, texts: list[str | None]) -> list[bytes]:
+        if self.held > MEMORY:
+            self.known, self.held = {"": b""}, 0
+        whole = {i for i, t in enumerate(texts) if t and self.special.search(t)}
+        cut = [pieces(t) if t and i not in whole else [] for i, t in enumerate(texts)]
+        found = [list(map(self.known.get, parts)) for parts in cut]
+        new = list({p for parts, ids in zip(cut, found) if None in ids for p, known in zip(parts, ids) if known is None})
+        if new:
+            self._learn(new)
+            self.held += sum(map(len, new))
+        out = [b"".join(map(self.known.__getitem__, parts) if None in ids else ids) for parts, ids in zip(cut, found)]
+        for i in whole:
+            out[i] = self._encode([texts[i]])[0]
         return out
 
+    def ids(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; none for a null or empty text."""
+        first = size = 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size > SLICE or end == len(texts):
+                yield from self._slice(texts[first:end])
+                first, size = end, 0
+
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
     """The worker process's encoder for a tokenizer file."""
     return TextEncoder(path)
