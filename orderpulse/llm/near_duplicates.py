@@ -7,14 +7,16 @@ order do.  Texts that share a sketch are candidates; aligning their shingles
 within a band decides.  Linked texts form classes, however long the chain.
 
 Exact copies meet by a hash of their words first and go on as one text.  Within a
-sketch's group each text is compared with a few leaders, not with all others, and
-groups that still fall into several classes get further rounds with new leaders.
+sketch's group each text is compared with a few leaders, not with all others.
+Only groups that still fall into several classes go on, with new leaders, until a
+round links nothing more.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ SKETCHES, PICKED = 20, 4
 SEEDS = _mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * MULTIPLIER)
 #: How far apart aligned shingles may lie, as a share of the longer text.
 BAND = 0.3
+#: Orders that name a group's leaders in each round after the first, two leaders each.
+LATER_ORDERS = 4
 
 
 def shingles(text: str | None) -> tuple[bytes, np.ndarray]:
@@ -106,26 +110,40 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _candidates(members: DataFrame, tested: DataFrame | None, labels: DataFrame | None, seed: int) -> DataFrame:
-    """Pairs ``a < b`` of each group's members and its leaders, the first and last in a hashed order.
+def _mixed_groups(members: DataFrame, seeds: Iterable[int]) -> DataFrame:
+    """The ``members`` of sketches whose texts are in several classes so far, each with its group's ``leaders``.
 
-    With ``labels``, only pairs from different classes that were not tested before.
+    Every seed orders a group's classes anew and gives two leaders, the first and the last.
     """
-    if labels is not None:
-        members = members.join(labels, "id", "left").withColumn("label", F.coalesce("class_id", "id")).drop("class_id")
-    else:
-        members = members.withColumn("label", F.col("id"))
-    ranked = members.withColumn("leader", F.struct(F.xxhash64("label", F.lit(seed)).alias("rank"), F.xxhash64("id", F.lit(seed)).alias("own"), "id", "n", "label"))
-    leaders = ranked.groupBy("sketch").agg(F.min("leader").alias("first"), F.max("leader").alias("last"))
-    leaders = leaders.filter("first.label <> last.label")
-    met = members.join(leaders, "sketch").select("id", "n", "label", F.explode(F.array("first", "last")).alias("leader"))
-    met = met.filter("label <> leader.label").filter("least(n, leader.n) >= 0.8 * greatest(n, leader.n)")
-    pairs = met.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
+    orders = [F.struct(F.xxhash64("label", F.lit(s)).alias("rank"), F.xxhash64("id", F.lit(s)).alias("own"), "id", "n", "label") for s in seeds]
+    leaders = F.array(*(end(order) for order in orders for end in (F.min, F.max)))
+    groups = members.groupBy("sketch").agg(leaders.alias("leaders")).filter("leaders[0].label <> leaders[1].label")
+    return stored(members.select("sketch", "id", "n", "label").join(groups, "sketch"), "groups")
+
+
+def _candidates(groups: DataFrame, tested: DataFrame | None) -> DataFrame:
+    """Pairs ``a < b`` of members and leaders from different classes that were not tested before, with their classes."""
+    met = groups.select("id", "n", "label", F.explode("leaders").alias("leader"))
+    met = met.filter("label <> leader.label and least(n, leader.n) >= 0.8 * greatest(n, leader.n)")
+    first = F.col("id") < F.col("leader.id")
+    pairs = met.select(
+        F.least("id", "leader.id").alias("a"),
+        F.greatest("id", "leader.id").alias("b"),
+        F.when(first, F.col("label")).otherwise(F.col("leader.label")).alias("label_a"),
+        F.when(first, F.col("leader.label")).otherwise(F.col("label")).alias("label_b"),
+    ).distinct()
     return pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
 
 
+def _renamed(table: DataFrame, column: str, classes: DataFrame) -> DataFrame:
+    """``table`` with the classes in ``column`` replaced by those they were merged into."""
+    merged = classes.toDF("old_class", "new_class")
+    out = table.join(merged, table[column] == merged.old_class, "left")
+    return out.withColumn(column, F.coalesce("new_class", column)).drop("old_class", "new_class")
+
+
 def near_duplicate_classes(
-    docs: DataFrame, similarity: float = 0.8, rounds: int = 4, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Each document's class: ``doc_id, class_id``, the least id among its direct and indirect near copies.
 
@@ -150,15 +168,16 @@ def near_duplicate_classes(
     signed = stored(rows.mapInArrow(sign, "id long, digest binary, n long, sketches array<long>"), "signatures")
     texts = signed.filter("id is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketches").alias("sketches"))
     texts = stored(texts, "texts")
-    members = texts.select("id", "n", F.explode("sketches").alias("sketch"))
+    members = texts.select("id", "n", F.col("id").alias("label"), F.explode("sketches").alias("sketch"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = [
                 aligned_similarity(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) >= similarity
-                for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+                for x, y in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist())
             ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(alike, pa.bool_())], ["a", "b", "alike"])
+            columns = [*batch.columns[:4], pa.array(alike, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "label_a", "label_b", "alike"])
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,19 +185,28 @@ def near_duplicate_classes(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, pa.binary())], ["id", "runs"])
 
     tested = labels = None
-    for seed in range(rounds):
-        pairs = stored(_candidates(members, tested, labels, seed), "pairs")
+    for first_seed in count(0, LATER_ORDERS):  # ends with the first round that links nothing
+        members = _mixed_groups(members, range(first_seed, first_seed + (LATER_ORDERS if first_seed else 1)))
+        pairs = stored(_candidates(members, tested), "pairs")
         if pairs.isEmpty():
             break
         ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         runs = stored(rows.join(ends, "id", "left_semi").mapInArrow(shingled, "id long, runs binary"), "shingles")
         held = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
-        checked = stored(held.select("a", "b", "runs_a", "runs_b").mapInArrow(align, "a long, b long, alike boolean"), "aligned")
-        tested = checked if tested is None else tested.union(checked)
-        if checked.filter("alike").isEmpty():
+        held = held.select("a", "b", "label_a", "label_b", "runs_a", "runs_b")
+        checked = stored(held.mapInArrow(align, "a long, b long, label_a long, label_b long, alike boolean"), "aligned")
+        links = checked.filter("alike").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
+        if links.isEmpty():
             break
-        labels = connected(tested.filter("alike"))
-        tested = tested.select("a", "b", "alike")
+        merged = connected(links)
+        members = _renamed(members, "label", merged)
+        if labels is None:
+            labels = merged
+        else:
+            labels = _renamed(labels, "class_id", merged).union(merged.join(labels, "id", "left_anti"))
+            labels = stored(labels, "labels")
+        now = checked.select("a", "b")
+        tested = now if tested is None else tested.union(now)
     first = texts.select("digest", F.col("id").alias("text_id"))
     out = signed.filter("id is not null").select("id", "digest").join(first, "digest")
     if labels is None:
