@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -21,8 +22,11 @@ pytestmark = pytest.mark.skipif(not os.path.exists(BYTES), reason="TOKENIZER_DIR
 TEXTS = [*ODD_TEXTS, prose(1, 3000), prose(2, 9000), "Well, this is fine.\nIs it?"]
 
 
+library = cache(Tokenizer.from_file)
+
+
 def encoded(path, text):
-    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
+    return library(path).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
