@@ -157,15 +157,8 @@ class AlertSettings:
         Recipient("Alerts Desk", "alerts-desk@orders.example"),
         Recipient("Purchasing Supervisor", "purchasing-lead@orders.example"),
     )
-    need_data_closing: str = (
-        "\nOpen the order from the link above and check which data or photos are still missing. \n\n"
-        "If this message reached you by mistake or you no longer want these notifications, "
-        "write to the purchasing support channel. \n"
-    )
-    digest_closing: str = (
-        "\n\nIf this message reached you by mistake or you no longer want these notifications, "
-        "write to the purchasing support channel. \n"
-    )
+    need_data_closing: str = "\nPurchasing goes on as soon as the order has these details.\n"
+    digest_closing: str = "\n\nEach link leads to the order with its full history.\n"
     # Line numbering inside a digest is split into buckets of this many seconds
     # of trigger time so that one very busy recipient is numbered in parallel.
     number_bucket_seconds: int = 60

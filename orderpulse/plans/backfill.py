@@ -16,23 +16,27 @@ but costs one job per day.  The same result follows from one computation:
 
 Hence a row is sent on ``max(first_day, date(L) + 1)`` if that day is not
 after ``date(ts)`` or ``last_day``, and unless the base sent log holds its
-key.  Recipient codes and messages are then built per day.  ``backfill_daily_replay``
+key.  Days that an earlier back-fill finished are never run again, so the row
+then goes to the first unfinished day of that range.  Recipient codes and messages are then built per day.  ``backfill_daily_replay``
 keeps the day-by-day form; tests check both agree.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from orderpulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TIME, DEFAULT_SETTINGS, AlertSettings
 from orderpulse.operators import messages, rules, sent
 from orderpulse.plans.alert_plan import ENRICHED_COLUMNS, AlertPlan, attach_author_codes
-from orderpulse.plans.run import run_once
+from orderpulse.plans.run import RUN_ROW_SCHEMA, run_once
 from orderpulse.plans.store import AlertStore
-from orderpulse.sources.tables import SENT_COLUMNS, Tables
+from orderpulse.sources.tables import SENT_COLUMNS, Tables, read_or_empty
 
 RUN_CLOCK = DEFAULT_RUN_TIME - DEFAULT_AS_OF  # time of day at which a replayed day's messages are dated
 
@@ -60,8 +64,8 @@ def settled_until(plan: AlertPlan) -> DataFrame:
 
 
 def backfill_rows(t: Tables, base_sent: DataFrame, first_day: date, last_day: date,
-                  settings: AlertSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Rows every replayed day appends, with ``run_id`` = the day as ``yyyy-MM-dd``."""
+                  settings: AlertSettings = DEFAULT_SETTINGS, days: list[date] | None = None) -> DataFrame:
+    """Rows every replayed day appends, with ``run_id`` = the day as ``yyyy-MM-dd``; of the span, only ``days`` if given."""
     plan = AlertPlan(t.replace(notification_logs=base_sent), _midnight(first_day), settings=settings)
     receipt_rule = next(r for r in settings.rules if r.needs_receipt)
     receipts = plan._trigger_receipts.select(
@@ -78,7 +82,7 @@ def backfill_rows(t: Tables, base_sent: DataFrame, first_day: date, last_day: da
     first_open = F.greatest(F.lit(first_day), F.coalesce(F.date_add(F.to_date("settled_until"), 1), F.lit(first_day)))
     dated = (
         enriched.join(settled_until(plan), ["order_id", "group_id"], "left")
-        .withColumn("_day", first_open)
+        .withColumn("_day", first_open if days is None else F.array_min(F.filter(F.array(*map(F.lit, days)), lambda d: d >= first_open)))
         .filter((F.col("_day") <= F.to_date("timestamp")) & (F.col("_day") <= F.lit(last_day)))
         .drop("settled_until")
     )
@@ -86,39 +90,62 @@ def backfill_rows(t: Tables, base_sent: DataFrame, first_day: date, last_day: da
     return unsent.select(*ENRICHED_COLUMNS, "run_id", "_day")
 
 
-def commit_and_write_runs(spark: SparkSession, store: AlertStore, rows: DataFrame, settings: AlertSettings,
-                          run_ids: list[str]) -> None:
-    """Stage, then write and commit outbox and sent rows of several runs at once.
-
-    ``rows`` carries the candidate columns with product, ``run_id`` and
-    ``_run_time`` (the time each run's messages are dated).  Recipient codes
-    are assigned per run from the staged rows, so the plan runs once.
-    """
-    store.write_runs(rows.select(*ENRICHED_COLUMNS, "run_id", "_run_time"), "staging")
-    staged = attach_author_codes(store.read_runs("staging").filter(F.col("run_id").isin(run_ids)), settings, by=("run_id",))
+def _finish_runs(store: AlertStore, rows: DataFrame, settings: AlertSettings, run_ids: list[str]) -> None:
+    """Write and commit the outbox, then the sent rows, of several runs from their stored rows."""
+    staged = attach_author_codes(rows.filter(F.col("run_id").isin(run_ids)), settings, by=("run_id",))
     counts = {
         (r["run_id"], int(r["group_id"])): int(r["n"])
         for r in staged.groupBy("run_id", "group_id").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    by = ("run_id",)
-    need = messages.need_data_messages(staged, settings, F.col("_run_time"), by=by)
-    digests = messages.user_digests(messages.digest_rows(staged, settings, by=by), settings, F.col("_run_time"), by=by)
-    outbox = messages.messages(need, digests, settings, by=by).select(
-        F.col("group_id").cast("long").alias("group_id"), "user_id", "address", "subject", "body", "payload", "run_id"
-    )
-    store.write_runs(outbox, "outbox")
-    store.commit_runs("outbox", counts)
+    unwritten = sorted(set(run_ids) - store.finished(run_ids, "outbox"))
+    if unwritten:
+        by = ("run_id",)
+        new = staged.filter(F.col("run_id").isin(unwritten))
+        need = messages.need_data_messages(new, settings, F.col("_run_time"), by=by)
+        digests = messages.user_digests(messages.digest_rows(new, settings, by=by), settings, F.col("_run_time"), by=by)
+        outbox = messages.messages(need, digests, settings, by=by).select(
+            F.col("group_id").cast("long").alias("group_id"), "user_id", "address", "subject", "body", "payload",
+            F.expr("uuid()").alias("message_id"), "run_id",
+        )
+        store.write_runs(outbox, "outbox")
+        store.commit_runs("outbox", unwritten, {k: n for k, n in counts.items() if k[0] in unwritten})
     store.write_runs(staged.select(*SENT_COLUMNS, "run_id"), "sent")
-    store.commit_runs("sent", counts)
+    store.commit_runs("sent", run_ids, counts)
+
+
+def run_together(store: AlertStore, run_ids: list[str], settings: AlertSettings,
+                 compute: Callable[[DataFrame, list[str]], DataFrame]) -> None:
+    """Run those of ``run_ids`` that are not finished yet, all at once; finished runs keep their rows.
+
+    ``compute(sent_log, open_ids)`` returns the rows of the open runs: the
+    candidate columns with product, ``run_id`` and ``_run_time`` (the time each
+    run's messages are dated).  They are stored before anything is sent, and an
+    earlier attempt that stopped after that is finished from its stored rows.
+    """
+    schema = StructType([*RUN_ROW_SCHEMA.fields, StructField("run_id", StringType()), StructField("_run_time", TimestampNTZType())])
+    open_ids = sorted(set(run_ids) - store.finished(run_ids))
+    started = store.commits().filter(F.col("step").startswith("batch ") & F.col("run_id").isin(open_ids))
+    for (step,) in started.select("step").distinct().collect():  # at most one per attempt that stopped
+        ids = [r["run_id"] for r in started.filter(F.col("step") == step).select("run_id").distinct().collect()]
+        _finish_runs(store, read_or_empty(store.spark, store.path(f"batches/{step[6:]}"), schema), settings, ids)
+        open_ids = sorted(set(open_ids) - set(ids))
+    if open_ids:
+        batch = uuid.uuid4().hex
+        rows = compute(store.sent_log(), open_ids)
+        rows.select(*ENRICHED_COLUMNS, "run_id", "_run_time").write.parquet(store.path(f"batches/{batch}"))
+        store.commit_runs(f"batch {batch}", open_ids)
+        _finish_runs(store, read_or_empty(store.spark, store.path(f"batches/{batch}"), schema), settings, open_ids)
 
 
 def backfill_daily(spark: SparkSession, t: Tables, store: AlertStore, first_day: date, last_day: date,
                    settings: AlertSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Replay every day of [first_day, last_day]; writes each day's outbox and sent rows as its own run."""
-    rows = backfill_rows(t, store.sent_log(), first_day, last_day, settings)
-    rows = rows.withColumn("_run_time", F.col("_day").cast("timestamp_ntz") + F.lit(RUN_CLOCK))
+    def compute(sent_log: DataFrame, open_ids: list[str]) -> DataFrame:
+        rows = backfill_rows(t, sent_log, first_day, last_day, settings, [date.fromisoformat(d) for d in open_ids])
+        return rows.withColumn("_run_time", F.col("_day").cast("timestamp_ntz") + F.lit(RUN_CLOCK))
+
     day_ids = [(first_day + timedelta(days=i)).isoformat() for i in range((last_day - first_day).days + 1)]
-    commit_and_write_runs(spark, store, rows, settings, day_ids)
+    run_together(store, day_ids, settings, compute)
     return store.appended().filter(F.col("run_id").isin(day_ids))
 
 

@@ -23,6 +23,7 @@ left by the runs before it.  The runs are computed together:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,7 +34,8 @@ from orderpulse.functions.text import ts_lit
 from orderpulse.operators import rules, sent
 from orderpulse.operators.latest import usable_receipts
 from orderpulse.plans.alert_plan import ENRICHED_COLUMNS, AlertPlan
-from orderpulse.plans.backfill import commit_and_write_runs
+from orderpulse.plans.backfill import run_together
+from orderpulse.plans.run import hourly_appended, hourly_id
 from orderpulse.plans.store import AlertStore
 
 HOURS = 24
@@ -59,8 +61,9 @@ def latest_by_hour(kind_rows: DataFrame, first_run: datetime) -> DataFrame:
     return changes.join(rows.select("order_id", "timestamp", "status"), ["order_id", "timestamp"]).select("order_id", "h", "status")
 
 
-def hourly_rows(t, base_sent: DataFrame, day: date, settings: AlertSettings = DEFAULT_SETTINGS, minute: int = 40) -> DataFrame:
-    """Rows all runs of ``day`` append, with ``run_id`` ('HH:MM') and ``_run_time``."""
+def hourly_rows(t, base_sent: DataFrame, day: date, settings: AlertSettings = DEFAULT_SETTINGS, minute: int = 40,
+                hours: Iterable[int] = range(HOURS)) -> DataFrame:
+    """Rows that the runs of ``day`` at ``hours`` append, with ``run_id`` (see ``hourly_id``) and ``_run_time``."""
     as_of = datetime(day.year, day.month, day.day)
     first_run = as_of + timedelta(minutes=minute)
     last_run = first_run + timedelta(hours=HOURS - 1)
@@ -106,6 +109,7 @@ def hourly_rows(t, base_sent: DataFrame, day: date, settings: AlertSettings = DE
     per_hour = (
         trig.filter(F.col("_hv") < HOURS)
         .select(*rules.ALERT_COLUMNS, F.explode(F.sequence(F.col("_hv"), F.lit(HOURS - 1))).alias("h"))
+        .filter(F.col("h").isin(list(hours)))
         .join(settled, ["order_id", "group_id"], "left")
         .filter(F.col("_settled_from").isNull() | (F.col("h") < F.col("_settled_from")))
         .drop("_settled_from")
@@ -121,7 +125,7 @@ def hourly_rows(t, base_sent: DataFrame, day: date, settings: AlertSettings = DE
     cands = cands.withColumn("_first_h", F.min("h").over(first)).filter(F.col("h") == F.col("_first_h")).drop("_first_h")
     enriched = cands.join(products, ["order_id", "h"], "left").select(*ENRICHED_COLUMNS, "h")
     unsent = sent.drop_sent(enriched, plan.sent_keys)
-    unsent = unsent.withColumn("run_id", F.format_string(f"%02d:{minute:02d}", F.col("h"))).withColumn(
+    unsent = unsent.withColumn("run_id", F.format_string(f"{day}T%02d:{minute:02d}", F.col("h"))).withColumn(
         "_run_time", ts_lit(first_run) + F.make_interval(hours=F.col("h"))
     )
     return unsent.select(*ENRICHED_COLUMNS, "run_id", "_run_time")
@@ -129,8 +133,9 @@ def hourly_rows(t, base_sent: DataFrame, day: date, settings: AlertSettings = DE
 
 def hourly_day(spark: SparkSession, t, store: AlertStore, day: date, settings: AlertSettings = DEFAULT_SETTINGS,
                minute: int = 40) -> DataFrame:
-    """Compute and commit all hourly runs of ``day``; returns the rows they appended."""
-    rows = hourly_rows(t, store.sent_log(), day, settings, minute)
-    run_ids = [f"{h:02d}:{minute:02d}" for h in range(HOURS)]
-    commit_and_write_runs(spark, store, rows, settings, run_ids)
-    return store.appended().filter(F.col("run_id").isin(run_ids))
+    """Compute and commit the hourly runs of ``day`` not finished yet; returns the rows of all, with ``run_id`` 'HH:MM'."""
+    def compute(sent_log: DataFrame, open_ids: list[str]) -> DataFrame:
+        return hourly_rows(t, sent_log, day, settings, minute, [int(i[11:13]) for i in open_ids])
+
+    run_together(store, [hourly_id(day, h, minute) for h in range(HOURS)], settings, compute)
+    return hourly_appended(store, day)

@@ -332,11 +332,12 @@ def sent_log_after_append(spark: SparkSession, base_dir: str, as_of: datetime =
 
 
 def alert_lookback_catchup(spark: SparkSession, base_dir: str, days: int = 3, as_of: datetime = DEFAULT_AS_OF,
-                           run_time: datetime = DEFAULT_RUN_TIME, state_root: str | None = None) -> DataFrame:
+                           run_time: datetime = DEFAULT_RUN_TIME, run_id: str | None = None, state_root: str | None = None) -> DataFrame:
+    """One run from ``days`` earlier on; catch-ups at other run times, or with ids of their own, send what came in since."""
     t = read_tables(spark, base_dir)
     store = _store(spark, t, "lookback", state_root)
     start = as_of - timedelta(days=days)
-    rows = run_once(spark, t, store, f"lookback-{start:%Y-%m-%d}", start, run_time)
+    rows = run_once(spark, t, store, run_id or f"lookback-{start:%Y-%m-%d}-{run_time:%Y-%m-%dT%H:%M:%S}", start, run_time)
     return returned_rows(rows).drop("run_id")
 
 
@@ -356,12 +357,24 @@ def alert_run_hourly_day(spark: SparkSession, base_dir: str, day: date = date(20
 
 def message_delivery(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF, run_time: datetime = DEFAULT_RUN_TIME,
                      run_id: str = "run-1", transport: delivery.Transport | None = None, state_root: str | None = None) -> DataFrame:
+    """Send the messages of a run, each once, and return the stored replies."""
     t = read_tables(spark, base_dir)
     store = _store(spark, t, "delivery", state_root)
     run_once(spark, t, store, run_id, as_of, run_time)
     return delivery.deliver(store, run_id, transport or delivery.DryRunTransport())
 
 
+def message_resend(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF, run_time: datetime = DEFAULT_RUN_TIME,
+                   run_id: str = "run-1", transport: delivery.Transport | None = None, state_root: str | None = None) -> DataFrame:
+    """Send a run's messages, then once more those that the service refused; returns a row per message and attempt."""
+    t = read_tables(spark, base_dir)
+    store = _store(spark, t, "resend", state_root)
+    run_once(spark, t, store, run_id, as_of, run_time)
+    transport = transport or delivery.BusyTransport()
+    delivery.deliver(store, run_id, transport)
+    return delivery.deliver(store, run_id, transport)
+
+
 # -- streams ---------------------------------------------------------------------------
 def log_stream_ingest(spark: SparkSession, base_dir: str, state_root: str | None = None) -> DataFrame:
     """Ingest ``order_logs`` read as a stream into a deduplicated, date-partitioned log table."""

@@ -1,9 +1,7 @@
 """DuckDB statements that state what some jobs return, used to check them.
 
 Each ``sql/<job>.sql`` file is one self-contained statement over the tables
-registered as views under their own names, written the plain way (range
-self joins, NOT IN, max-and-join-back) so the Spark rewrites are checked
-against the direct reading of each job.
+registered as views under their own names, written the plain way.
 """
 
 from __future__ import annotations

@@ -40,7 +40,8 @@ def outbox_rows(rows: DataFrame, settings: AlertSettings, run_time: datetime, op
     need = messages.need_data_messages(rows, settings, run_time)
     digests = messages.user_digests(messages.digest_rows(rows, settings), settings, run_time)
     return messages.messages(need, digests, settings).select(
-        F.col("group_id").cast("long").alias("group_id"), "user_id", "address", "subject", "body", "payload"
+        F.col("group_id").cast("long").alias("group_id"), "user_id", "address", "subject", "body", "payload",
+        F.expr("uuid()").alias("message_id"),
     )
 
 
@@ -108,6 +109,17 @@ def run_with_restart(
     return run_once(spark, t, store, run_id, as_of, run_time, settings)
 
 
+def hourly_id(day: date, hour: int, minute: int) -> str:
+    """Stored id of an hourly run; the day keeps the runs of different days apart."""
+    return f"{day}T{hour:02d}:{minute:02d}"
+
+
+def hourly_appended(store: AlertStore, day: date) -> DataFrame:
+    """Rows appended by the hourly runs of ``day``, with ``run_id`` as 'HH:MM'."""
+    rows = store.appended().filter(F.col("run_id").startswith(f"{day}T"))
+    return rows.withColumn("run_id", F.substring("run_id", 12, 5))
+
+
 def run_hourly_day(
     spark: SparkSession,
     t: Tables,
@@ -125,5 +137,5 @@ def run_hourly_day(
     for h in range(24):
         run_time = as_of + timedelta(hours=h, minutes=minute)
         visible = t.order_logs.filter(F.col("timestamp") < ts_lit(run_time))
-        run_once(spark, t.replace(order_logs=visible), store, f"{h:02d}:{minute:02d}", as_of, run_time, settings)
-    return store.appended()
+        run_once(spark, t.replace(order_logs=visible), store, hourly_id(day, h, minute), as_of, run_time, settings)
+    return hourly_appended(store, day)

@@ -6,6 +6,8 @@ Layout under one root folder (a shared, cluster-visible path):
 * ``outbox/run_id=<id>/``  messages a run hands to the mail service
 * ``staging/run_id=<id>/`` the run's rows, written once so every later step
   reads the same data and lineage is cut
+* ``batches/<batch>/``     rows of several runs that were computed together
+* ``replies/run_id=<id>/`` the mail service's answers, a partition per attempt
 * ``commits/``             one row per finished step (run_id, step, group_id, n_rows)
 
 A step is finished only when its commit row exists.  Readers take only
@@ -17,15 +19,15 @@ sent log a run compares with is the base table plus every committed append.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
-from pyspark.errors import AnalysisException
 
-from orderpulse.sources.tables import SCHEMAS, SENT_COLUMNS
+from orderpulse.sources.tables import SCHEMAS, SENT_COLUMNS, read_or_empty
 
 COMMIT_SCHEMA = StructType(
     [
@@ -45,6 +47,7 @@ OUTBOX_SCHEMA = StructType(
         StructField("subject", StringType()),
         StructField("body", StringType()),
         StructField("payload", StringType()),
+        StructField("message_id", StringType()),
         StructField("run_id", StringType()),
     ]
 )
@@ -68,13 +71,6 @@ def new_state_root(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/orderpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 @dataclass
 class AlertStore:
     """State of alert runs under ``root`` on top of the base sent log ``base_sent``."""
@@ -88,7 +84,7 @@ class AlertStore:
 
     # -- commits -----------------------------------------------------------------
     def commits(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.path("commits"), COMMIT_SCHEMA)
+        return read_or_empty(self.spark, self.path("commits"), COMMIT_SCHEMA)
 
     def committed(self, run_id: str, step: str) -> bool:
         rows = self.commits().filter((F.col("run_id") == run_id) & (F.col("step") == step)).limit(1).collect()
@@ -114,7 +110,7 @@ class AlertStore:
         )
 
     def write_runs(self, df: DataFrame, part: str) -> None:
-        """Write rows of several runs at once (``df`` carries ``run_id``), one partition per run."""
+        """Write rows of several uncommitted runs at once (``df`` carries ``run_id``), one partition per run."""
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -122,36 +118,35 @@ class AlertStore:
             .parquet(self.path(part))
         )
 
-    def read_runs(self, part: str) -> DataFrame:
-        """All partitions of ``part`` as written (committed or not), with ``run_id``."""
-        return self.spark.read.option("mergeSchema", "false").parquet(self.path(part)).withColumn(
-            "run_id", F.col("run_id").cast("string")
-        )
+    def finished(self, run_ids: list[str], step: str = "sent") -> set[str]:
+        """Those of ``run_ids`` whose ``step`` is committed."""
+        ids = self._committed_ids(step)
+        return {r["run_id"] for r in ids.filter(F.col("run_id").isin(run_ids)).collect()}
 
-    def commit_runs(self, step: str, counts: dict[tuple[str, int], int]) -> None:
-        """Commit ``step`` of several runs with their per-rule counts."""
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
+    def commit_runs(self, step: str, run_ids: Iterable[str], counts: dict[tuple[str, int], int] | None = None) -> None:
+        """Commit ``step`` of several runs at once, with their per-rule counts; runs without rows are committed too."""
+        now, counts = datetime.now(timezone.utc).replace(tzinfo=None), counts or {}
         rows = [(run_id, step, g, n, now) for (run_id, g), n in sorted(counts.items())]
-        if rows:
-            self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("commits"))
+        rows += [(run_id, step, None, 0, now) for run_id in sorted(set(run_ids) - {r for r, _ in counts})]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("commits"))
 
     def appended(self, run_id: str | None = None) -> DataFrame:
         """Committed sent-log rows appended by runs (all runs, or one), with ``run_id``."""
-        rows = _read_or_empty(self.spark, self.path("sent"), SENT_APPEND_SCHEMA)
+        rows = read_or_empty(self.spark, self.path("sent"), SENT_APPEND_SCHEMA)
         rows = rows.join(self._committed_ids("sent"), "run_id", "left_semi")
         if run_id is not None:
             rows = rows.filter(F.col("run_id") == run_id)
         return rows.select(*SENT_COLUMNS, "run_id")
 
     def outbox(self, run_id: str | None = None) -> DataFrame:
-        rows = _read_or_empty(self.spark, self.path("outbox"), OUTBOX_SCHEMA)
+        rows = read_or_empty(self.spark, self.path("outbox"), OUTBOX_SCHEMA)
         rows = rows.join(self._committed_ids("outbox"), "run_id", "left_semi")
         if run_id is not None:
             rows = rows.filter(F.col("run_id") == run_id)
-        return rows.select(F.col("group_id").cast("int").alias("group_id"), "user_id", "address", "subject", "body", "payload", "run_id")
+        return rows.select(F.col("group_id").cast("int").alias("group_id"), "user_id", "address", "subject", "body", "payload", "message_id", "run_id")
 
     def staged(self, run_id: str, schema: StructType) -> DataFrame:
-        rows = _read_or_empty(self.spark, self.path("staging"), StructType(schema.fields + [StructField("run_id", StringType())]))
+        rows = read_or_empty(self.spark, self.path("staging"), StructType(schema.fields + [StructField("run_id", StringType())]))
         return rows.filter(F.col("run_id") == run_id).drop("run_id")
 
     def sent_log(self) -> DataFrame:

@@ -1,18 +1,16 @@
 """Alert run over the order log read as a stream.
 
 An alert is not monotone in the log (a later row can settle it, a receipt
-row can enable it), so it cannot be an append-only streaming join.  Each
-micro-batch instead
+row can enable it), so nothing is sent while rows are still waiting.  Each
+micro-batch appends its new rows to the log table (idempotent, see ``ingest``)
+and records the order ids it touched.  Once the available input is consumed,
+the batch alert job runs once for the touched orders, against the whole log
+table and the sent log.
 
-1. appends its new rows to the log table (idempotent, see ``ingest``),
-2. takes the order ids it touched,
-3. runs the batch alert job for those orders only, against the whole log
-   table and the sent log, with run id ``stream-<batch id>``.
-
-Orders the batch did not touch keep their state.  A batch replayed after a
-restart reuses its run id, whose committed steps are skipped, so nothing is
-sent or logged twice.  Changes that reach an order only through other tables
-(open status, receipt flags) are picked up by the next full batch run.
+That run is named after the last batch it covers.  A start after a stop first
+finishes a run that had begun, then covers all batches since the last finished
+one, so nothing is sent or logged twice or left out.  Changes that reach an order only through
+other tables (open status, receipt flags) are picked up by the next full batch run.
 """
 
 from __future__ import annotations
@@ -22,33 +20,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from orderpulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TIME, DEFAULT_SETTINGS, AlertSettings
 from orderpulse.plans.run import run_once
 from orderpulse.plans.store import AlertStore
-from orderpulse.sources.tables import Tables
+from orderpulse.sources.tables import Tables, read_or_empty
 from orderpulse.streaming.ingest import append_new_log_rows, log_stream, read_log_table
 
+TOUCHED = StructType().add("order_id", "string").add("batch_id", "long")
+
 
-def start_alert_stream(
-    spark: SparkSession,
-    source_dir: str,
-    t: Tables,
-    store: AlertStore,
-    log_table: str,
-    checkpoint: str,
-    as_of: datetime = DEFAULT_AS_OF,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    settings: AlertSettings = DEFAULT_SETTINGS,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Start the alert stream over the log files in ``source_dir`` (runs to the end of the input)."""
+def start_touched_orders(spark: SparkSession, source_dir: str, store: AlertStore, log_table: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream that stores new log rows and the orders they touch (runs to the end of the input)."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         append_new_log_rows(batch, log_table)
-        touched = batch.select("order_id").distinct()
-        log = read_log_table(spark, log_table).join(touched, "order_id", "left_semi")
-        run_once(spark, t.replace(order_logs=log), store, f"stream-{batch_id}", as_of, run_time, settings)
+        touched = batch.select("order_id").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
+        touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store.path("touched"))
 
     return (
         log_stream(spark, source_dir, max_files_per_trigger)
@@ -59,10 +49,24 @@ def start_alert_stream(
     )
 
 
+def _last_batch(store: AlertStore, step: str) -> int:
+    """The last batch that a run whose ``step`` is committed covers; -1 if there is none."""
+    runs = store.commits().filter((F.col("step") == step) & F.col("run_id").startswith("stream-"))
+    last = runs.agg(F.max(F.substring("run_id", 8, 20).cast("long"))).first()[0]
+    return -1 if last is None else last
+
+
 def run_alert_stream(spark: SparkSession, source_dir: str, t: Tables, store: AlertStore, log_table: str, checkpoint: str,
                      as_of: datetime = DEFAULT_AS_OF, run_time: datetime = DEFAULT_RUN_TIME,
                      settings: AlertSettings = DEFAULT_SETTINGS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume the whole stream and return the sent-log rows the stream appended."""
-    start_alert_stream(spark, source_dir, t, store, log_table, checkpoint, as_of, run_time, settings,
-                       max_files_per_trigger).awaitTermination()
+    """Consume the available log, send what is due, and return the sent-log rows that all starts appended."""
+    begun = _last_batch(store, "staging")
+    if begun > _last_batch(store, "sent"):
+        run_once(spark, t, store, f"stream-{begun}", as_of, run_time, settings)
+    start_touched_orders(spark, source_dir, store, log_table, checkpoint, max_files_per_trigger).awaitTermination()
+    touched = read_or_empty(spark, store.path("touched"), TOUCHED).filter(F.col("batch_id") > _last_batch(store, "sent"))
+    last = touched.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        log = read_log_table(spark, log_table).join(touched.select("order_id").distinct(), "order_id", "left_semi")
+        run_once(spark, t.replace(order_logs=log), store, f"stream-{last}", as_of, run_time, settings)
     return store.appended().filter(F.col("run_id").startswith("stream-"))

@@ -13,17 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import DateType, StructField, StructType
 
-from orderpulse.sources.tables import LOG_COLUMNS, SCHEMAS
+from orderpulse.sources.tables import LOG_COLUMNS, SCHEMAS, read_or_empty
+
+
+def read_log_table_with_dates(spark: SparkSession, path: str) -> DataFrame:
+    """The stored log table with its partition column, empty when nothing was written yet."""
+    return read_or_empty(spark, path, StructType([*SCHEMAS["order_logs"].fields, StructField("event_date", DateType())]))
 
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored log table (six log columns), empty when nothing was written yet."""
-    try:
-        return spark.read.parquet(path).select(*LOG_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], SCHEMAS["order_logs"])
+    """The stored log table, its six log columns only."""
+    return read_log_table_with_dates(spark, path).select(*LOG_COLUMNS)
 
 
 def _new_rows(batch: DataFrame, table_path: str) -> DataFrame:
@@ -43,13 +45,6 @@ def _new_rows(batch: DataFrame, table_path: str) -> DataFrame:
     return rows.join(stored, cond, "left_anti")
 
 
-def read_log_table_with_dates(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*LOG_COLUMNS, "event_date")
-    except AnalysisException:
-        return spark.createDataFrame([], SCHEMAS["order_logs"]).withColumn("event_date", F.to_date("timestamp"))
-
-
 def append_new_log_rows(batch: DataFrame, table_path: str) -> None:
     """Append the rows of ``batch`` not yet in the table.
 

@@ -11,7 +11,6 @@ from orderpulse.plans.oracle import oracle_queries
 
 TABLES = ["order_logs", "order_elements", "order_docs", "receipt_logs", "notification_logs", "branches", "branch_hierarchy", "users", "products"]
 SQL = oracle_queries()
-SLOW = {"alert_run_stream"}
 
 
 def bag(rows):
@@ -34,7 +33,7 @@ def duck_by_dir():
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(set(SQL) - SLOW))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_sql(spark, data_dir, duck_by_dir, folder, name):
     base = f"{data_dir}/{folder}"
     if not os.path.isdir(base):

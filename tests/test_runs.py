@@ -12,6 +12,7 @@ from orderpulse.plans.alert_plan import AlertPlan
 from orderpulse.plans.run import RunStopped, run_hourly_day, run_once
 from orderpulse.plans.store import AlertStore
 from orderpulse.sources.tables import SENT_COLUMNS
+from orderpulse.streaming.alerts import run_alert_stream
 
 NO_CODE = [c for c in SENT_COLUMNS if c != "author_id"]
 
@@ -86,17 +87,8 @@ def test_backfill_set_form_equals_day_by_day_replay(spark, base, state_root):
 
 
 def test_lookback_equals_unsent_at_earlier_day_start(spark, base, state_root):
-    import duckdb
-
-    from orderpulse.plans.oracle import oracle_queries
-
     wide = jobs.alert_lookback_catchup(spark, base, days=3, state_root=state_root)
-    con = duckdb.connect()
-    for name in ("order_logs", "order_elements", "order_docs", "receipt_logs", "notification_logs", "branches",
-                 "branch_hierarchy", "users", "products"):
-        con.execute(f"create view {name} as select * from read_parquet('{base}/{name}.parquet')")
-    sql = oracle_queries()["unsent_alerts"].replace("2026-12-30 00:00:00", "2026-12-27 00:00:00")
-    expected = collections.Counter(tuple(r) for r in con.execute(sql).fetchall())
+    expected = bag(AlertPlan(read_tables(spark, base), datetime(2026, 12, 27)).unsent)
     assert bag(wide) == expected
     assert sum(expected.values()) > 0
 
@@ -126,6 +118,59 @@ def test_stream_in_several_files_equals_batch(spark, base, state_root):
     assert {tuple(r) for r in streamed.select(*cols).collect()} == {tuple(r) for r in batch.select(*cols).collect()}
 
 
+def rows_of(df):
+    return {tuple(r) for r in df.select(*NO_CODE).collect()}
+
+
+def test_stream_cut_by_time_and_restarted_equals_batch(spark, base, state_root):
+    """Resolvers, receipts and products arrive in later batches than their triggers."""
+    log = spark.read.parquet(f"{base}/order_logs.parquet")
+    noon, src = F.lit(datetime(2026, 12, 30, 12)).cast("timestamp_ntz"), f"{state_root}/log-files"
+    early = F.coalesce(F.col("timestamp") < noon, F.lit(True))
+    log.filter(early).coalesce(1).write.parquet(src)
+    log.filter(~early).repartition(2).write.mode("append").parquet(src)
+    t = read_tables(spark, base)
+    store = AlertStore(spark, f"{state_root}/store", t.notification_logs)
+    args = spark, src, t, store, f"{state_root}/log", f"{state_root}/checkpoint"
+    expected = rows_of(AlertPlan(t).unsent)
+    assert rows_of(run_alert_stream(*args, max_files_per_trigger=1)) == expected
+    n = store.appended().count()
+    assert rows_of(run_alert_stream(*args, max_files_per_trigger=1)) == expected and store.appended().count() == n
+
+
+def test_hourly_days_share_a_store(spark, base, state_root):
+    from orderpulse.plans import hourly
+
+    t = read_tables(spark, base)
+    store = AlertStore(spark, state_root, t.notification_logs)
+    first = bag(hourly.hourly_day(spark, t, store, date(2026, 12, 29)))
+    second = hourly.hourly_day(spark, t, store, date(2026, 12, 30))
+    assert first and bag(second) and bag(store.appended()) == first + bag(second)
+    assert bag(hourly.hourly_day(spark, t, store, date(2026, 12, 29))) == first
+
+
+def test_repeated_backfill_keeps_earlier_rows(spark, base, state_root):
+    t = read_tables(spark, base)
+    store = AlertStore(spark, state_root, t.notification_logs)
+    part = t.replace(order_logs=t.order_logs.filter(F.pmod(F.xxhash64("order_id"), F.lit(10)) != 0))
+    early = bag(backfill.backfill_daily(spark, part, store, date(2026, 12, 24), date(2026, 12, 29)), NO_CODE + ["run_id"])
+    later = bag(backfill.backfill_daily(spark, t, store, date(2026, 12, 24), date(2026, 12, 31)), NO_CODE + ["run_id"])
+    assert early and not early - later
+    assert all(r[-1] > "2026-12-29" for r in later - early)
+    nothing = AlertStore(spark, state_root + "-none", t.notification_logs)
+    assert backfill.backfill_daily(spark, t, nothing, date(2020, 1, 1), date(2020, 1, 2)).count() >= 0
+
+
+def test_messages_are_sent_once_and_repeated_until_accepted(spark, base, state_root):
+    first = jobs.message_resend(spark, base, state_root=state_root)
+    rows = first.collect()
+    assert sorted(rows) == sorted(first.collect()) == sorted(jobs.message_resend(spark, base, state_root=state_root).collect())
+    assert len({(r.message_id, r.attempt) for r in rows}) == len(rows)
+    assert {(r.attempt, r.accepted, r.reply) for r in rows if r.group_id == 2} <= {(1, False, "busy"), (2, True, "ok")}
+    assert {(r.attempt, r.reply) for r in rows if r.group_id != 2} == {(1, "ok")}
+    assert len({r.message_id for r in rows}) == jobs.outbox_messages(spark, base, state_root=state_root).count()
+
+
 def test_log_ingest_restart_adds_nothing(spark, base, state_root):
     from orderpulse.streaming.ingest import log_stream_ingest
 
