@@ -35,6 +35,8 @@ SEEDS = _mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * MULTIPLIER)
 BAND = 0.3
 #: Orders that name a group's leaders in each round after the first, two leaders each.
 LATER_ORDERS = 4
+#: Rows in one file of ids and hashes, and pairs that one task aligns.
+ROWS, PAIRS = 500_000, 1_000
 
 
 def shingles(text: str | None) -> tuple[bytes, np.ndarray]:
@@ -98,19 +100,21 @@ def connected(links: DataFrame) -> DataFrame:
     label, which halves long chains.  Each round is stored, and only a count of
     changes returns to the driver.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("class_id")), "labels")
+    files = 1 + 2 * links.count() // ROWS
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links", files)
+    labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("a"), F.min("b")).alias("class_id"))
+    labels = stored(labels, "labels", files)
     while True:
         near = both.join(labels, both.b == labels.id).groupBy("a").agg(F.min("class_id").alias("near"))
         least = labels.join(near, labels.id == near.a).select("id", F.least("class_id", "near").alias("next"), F.col("class_id").alias("was"))
         jump = labels.select(F.col("id").alias("next"), F.col("class_id").alias("root"))
-        step = stored(least.join(jump, "next").select("id", F.least("next", "root").alias("class_id"), "was"), "labels")
+        step = stored(least.join(jump, "next").select("id", F.least("next", "root").alias("class_id"), "was"), "labels", files)
         labels = step.select("id", "class_id")
         if step.filter("class_id <> was").isEmpty():
             return labels
 
 
-def _mixed_groups(members: DataFrame, seeds: Iterable[int]) -> DataFrame:
+def _mixed_groups(members: DataFrame, seeds: Iterable[int], files: int | None) -> DataFrame:
     """The ``members`` of sketches whose texts are in several classes so far, each with its group's ``leaders``.
 
     Every seed orders a group's classes anew and gives two leaders, the first and the last.
@@ -118,7 +122,7 @@ def _mixed_groups(members: DataFrame, seeds: Iterable[int]) -> DataFrame:
     orders = [F.struct(F.xxhash64("label", F.lit(s)).alias("rank"), F.xxhash64("id", F.lit(s)).alias("own"), "id", "n", "label") for s in seeds]
     leaders = F.array(*(end(order) for order in orders for end in (F.min, F.max)))
     groups = members.groupBy("sketch").agg(leaders.alias("leaders")).filter("leaders[0].label <> leaders[1].label")
-    return stored(members.select("sketch", "id", "n", "label").join(groups, "sketch"), "groups")
+    return stored(members.select("sketch", "id", "n", "label").join(groups, "sketch"), "groups", files)
 
 
 def _candidates(groups: DataFrame, tested: DataFrame | None) -> DataFrame:
@@ -184,17 +188,19 @@ def near_duplicate_classes(
             runs = [shingles(t)[1].tobytes() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, pa.binary())], ["id", "runs"])
 
-    tested = labels = None
+    tested = labels = files = None
     for first_seed in count(0, LATER_ORDERS):  # ends with the first round that links nothing
-        members = _mixed_groups(members, range(first_seed, first_seed + (LATER_ORDERS if first_seed else 1)))
-        pairs = stored(_candidates(members, tested), "pairs")
-        if pairs.isEmpty():
+        members = _mixed_groups(members, range(first_seed, first_seed + (LATER_ORDERS if first_seed else 1)), files)
+        files = 1 + 2 * LATER_ORDERS * members.count() // ROWS
+        pairs = stored(_candidates(members, tested), "pairs", files)
+        n_pairs = pairs.count()
+        if not n_pairs:
             break
         ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         runs = stored(rows.join(ends, "id", "left_semi").mapInArrow(shingled, "id long, runs binary"), "shingles")
         held = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
         held = held.select("a", "b", "label_a", "label_b", "runs_a", "runs_b")
-        checked = stored(held.mapInArrow(align, "a long, b long, label_a long, label_b long, alike boolean"), "aligned")
+        checked = stored(held.mapInArrow(align, "a long, b long, label_a long, label_b long, alike boolean"), "aligned", 1 + n_pairs // PAIRS)
         links = checked.filter("alike").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
         if links.isEmpty():
             break

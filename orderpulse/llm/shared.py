@@ -24,13 +24,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, files: int | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and Spark
-    plans them with the table's measured size.
+    plans them with the table's measured size.  ``files`` bounds the number of
+    files where the rows are known to be few.
     """
     path = new_folder(df.sparkSession, label)
+    if files:
+        df = df.coalesce(files)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
