@@ -104,9 +104,8 @@ def frequent_lines(docs: DataFrame, max_docs: int, max_words: int, host_col: str
     lines = docs.select(
         F.coalesce(host_col, F.lit("")).alias("host"), F.xxhash64(text_col).alias("copy"), F.explode(F.split(text_col, "\n")).alias("line")
     ).filter(F.length("line") <= 40 * max_words)
-    line = F.col("line")
-    lines = lines.select("host", "copy", _normalised(line).alias("line")).filter((line != "") & (F.size(F.split(line, " ")) <= max_words))
-    per_text = lines.select("host", "copy", F.xxhash64("line").alias("line")).distinct()
+    lines = lines.filter(F.size(_words(F.col("line"))).between(1, max_words))
+    per_text = lines.select("host", "copy", F.xxhash64(_normalised(F.col("line"))).alias("line")).distinct()
     return per_text.groupBy("host", "line").agg(F.count("*").alias("n_docs")).filter(F.col("n_docs") > max_docs).select("host", "line")
 
 
