@@ -72,5 +72,5 @@ def test_payload_fields(spark, data_dir):
 
 def test_delivery_dry_run(spark, data_dir, state_root):
     out = jobs.message_delivery(spark, f"{data_dir}/sf0.01", state_root=state_root).collect()
-    assert out and all(r["status_code"] == 0 for r in out)
+    assert out and all(r["accepted"] and r["reply"] == "dry-run" and r["attempt"] == 1 for r in out)
     assert len({r["message_id"] for r in out}) == len(out)
