@@ -7,16 +7,17 @@ order do.  Texts that share a sketch are candidates; aligning their shingles
 within a band decides.  Linked texts form classes, however long the chain.
 
 Exact copies meet by a hash of their words first and go on as one text.  Within a
-sketch's group each text is compared with a few leaders, not with all others.
-Only groups that still fall into several classes go on, with new leaders, until a
-round links nothing more.
+sketch's group each text is first compared with a few leaders, which joins most
+copies at little cost.  The texts of groups that still fall into several classes
+then meet by their rarest shingles: two texts that are similar enough share one of
+these, so no pair of them is missed, while what a whole group has in common, such
+as a template, brings no pairs together.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,18 @@ SKETCHES, PICKED = 20, 4
 SEEDS = _mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * MULTIPLIER)
 #: How far apart aligned shingles may lie, as a share of the longer text.
 BAND = 0.3
-#: Orders that name a group's leaders in each round after the first, two leaders each.
-LATER_ORDERS = 4
+#: Seeds of the orders that name a group's leaders in each round, two leaders each.
+LEADER_ROUNDS = (range(1), range(1, 5))
 #: Rows in one file of ids and hashes, and pairs that one task aligns.
 ROWS, PAIRS = 500_000, 1_000
+#: Rows that Python holds at a time.
+SLICE = 200
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE):
+            yield batch.slice(start, SLICE)
 
 
 def shingles(text: str | None) -> tuple[bytes, np.ndarray]:
@@ -114,7 +123,7 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _mixed_groups(members: DataFrame, seeds: Iterable[int], files: int | None) -> DataFrame:
+def _mixed_groups(members: DataFrame, seeds: Iterable[int], files: int | None = None) -> DataFrame:
     """The ``members`` of sketches whose texts are in several classes so far, each with its group's ``leaders``.
 
     Every seed orders a group's classes anew and gives two leaders, the first and the last.
@@ -125,20 +134,60 @@ def _mixed_groups(members: DataFrame, seeds: Iterable[int], files: int | None) -
     return stored(members.select("sketch", "id", "n", "label").join(groups, "sketch"), "groups", files)
 
 
-def _candidates(groups: DataFrame, tested: DataFrame | None) -> DataFrame:
-    """Pairs ``a < b`` of members and leaders from different classes that were not tested before, with their classes."""
-    met = groups.select("id", "n", "label", F.explode("leaders").alias("leader"))
-    met = met.filter("label <> leader.label and least(n, leader.n) >= 0.8 * greatest(n, leader.n)")
-    first = F.col("id") < F.col("leader.id")
+def _pairs(met: DataFrame, tested: DataFrame | None) -> DataFrame:
+    """Pairs ``a < b`` of ``id`` and ``other.id`` that were not tested before, with their classes."""
+    first = F.col("id") < F.col("other.id")
     pairs = met.select(
-        F.least("id", "leader.id").alias("a"),
-        F.greatest("id", "leader.id").alias("b"),
-        F.when(first, F.col("label")).otherwise(F.col("leader.label")).alias("label_a"),
-        F.when(first, F.col("leader.label")).otherwise(F.col("label")).alias("label_b"),
+        F.least("id", "other.id").alias("a"),
+        F.greatest("id", "other.id").alias("b"),
+        F.when(first, F.col("label")).otherwise(F.col("other.label")).alias("label_a"),
+        F.when(first, F.col("other.label")).otherwise(F.col("label")).alias("label_b"),
     ).distinct()
     return pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
 
 
+def _met_leaders(groups: DataFrame) -> DataFrame:
+    """Members of groups, each with a leader of another class and a fitting length as ``other``."""
+    met = groups.select("id", "n", "label", F.explode("leaders").alias("other"))
+    return met.filter((F.col("label") != F.col("other.label")) & (F.least("n", "other.n") >= 0.8 * F.greatest("n", "other.n")))
+
+
+def _met_by_rare_shingles(texts: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """``texts`` (``id, n, label``), each with every text of another class that may be similar enough as ``other``.
+
+    Two texts sorted by one order of all shingles, the rarest first, have their first
+    common shingle near the start of both, or too few are left to reach the similarity.
+    The shorter text needs fewer places for this than the longer one.
+    """
+
+    def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            hashes = [np.frombuffer(held, np.int64) for held in batch.column(1).to_pylist()]
+            ids = np.repeat(batch.column(0).to_numpy(), [len(own) for own in hashes])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(hashes))], ["id", "shingle"])
+
+    held = runs.mapInArrow(flat, "id long, shingle long")
+    common = held.groupBy("shingle").agg(F.count("*").alias("n_texts")).filter("n_texts > 1")
+    ordered = held.join(common, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n_texts", "shingle"))).alias("common"))
+    # shingles that no other text has come first and need no rows
+    placed = texts.join(ordered, "id").select("id", "n", "label", F.size("common").alias("n_common"), F.posexplode("common").alias("at", "found"))
+    placed = placed.select("id", "n", "label", (F.col("n") - F.col("n_common") + F.col("at")).alias("place"), "found.shingle")
+    shared = 2 * similarity / (1 + similarity)
+    placed = placed.filter(F.col("place") <= F.col("n") * (1 - similarity) + 1e-6)
+    placed = stored(placed.withColumn("early", F.col("place") <= F.col("n") * (1 - shared) + 1e-6), "rare-shingles")
+
+    classes = placed.groupBy("shingle", "label").agg(F.max("early").alias("early"))
+    mixed = classes.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least <> most")
+    classes = classes.join(mixed.select("shingle"), "shingle")
+    met = classes.filter("early").select("shingle", "label").join(classes.select("shingle", F.col("label").alias("other_label")), "shingle")
+    short = placed.filter("early").select("shingle", "label", "id", "n", "place")
+    long = placed.select("shingle", F.col("label").alias("other_label"), F.struct("id", "n", "label", "place").alias("other"))
+    met = met.filter("label <> other_label").join(short, ["shingle", "label"]).join(long, ["shingle", "other_label"])
+    left = F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place"))
+    fits = (F.col("n") <= F.col("other.n")) & (F.col("n") >= similarity * F.col("other.n") - 1e-6)
+    return met.filter(fits & (left >= shared / 2 * (F.col("n") + F.col("other.n")) - 1e-6))
+
+
 def _renamed(table: DataFrame, column: str, classes: DataFrame) -> DataFrame:
     """``table`` with the classes in ``column`` replaced by those they were merged into."""
     merged = classes.toDF("old_class", "new_class")
@@ -159,7 +208,7 @@ def near_duplicate_classes(
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             signed = [shingles(t) for t in batch.column(1).to_pylist()]
             columns = [
                 batch.column(0),
@@ -175,7 +224,7 @@ def near_duplicate_classes(
     members = texts.select("id", "n", F.col("id").alias("label"), F.explode("sketches").alias("sketch"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             alike = [
                 aligned_similarity(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) >= similarity
                 for x, y in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist())
@@ -184,35 +233,45 @@ def near_duplicate_classes(
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "label_a", "label_b", "alike"])
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             runs = [shingles(t)[1].tobytes() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, pa.binary())], ["id", "runs"])
 
-    tested = labels = files = None
-    for first_seed in count(0, LATER_ORDERS):  # ends with the first round that links nothing
-        members = _mixed_groups(members, range(first_seed, first_seed + (LATER_ORDERS if first_seed else 1)), files)
-        files = 1 + 2 * LATER_ORDERS * members.count() // ROWS
-        pairs = stored(_candidates(members, tested), "pairs", files)
-        n_pairs = pairs.count()
-        if not n_pairs:
-            break
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        runs = stored(rows.join(ends, "id", "left_semi").mapInArrow(shingled, "id long, runs binary"), "shingles")
+    def shingles_of(ids: DataFrame) -> DataFrame:
+        return stored(rows.join(ids, "id", "left_semi").mapInArrow(shingled, "id long, runs binary"), "shingles")
+
+    def compared(pairs: DataFrame, n_pairs: int, runs: DataFrame) -> DataFrame:
         held = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
         held = held.select("a", "b", "label_a", "label_b", "runs_a", "runs_b")
-        checked = stored(held.mapInArrow(align, "a long, b long, label_a long, label_b long, alike boolean"), "aligned", 1 + n_pairs // PAIRS)
+        return stored(held.mapInArrow(align, "a long, b long, label_a long, label_b long, alike boolean"), "aligned", 1 + n_pairs // PAIRS)
+
+    def merged_classes(checked: DataFrame) -> DataFrame | None:
         links = checked.filter("alike").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
-        if links.isEmpty():
-            break
-        merged = connected(links)
-        members = _renamed(members, "label", merged)
-        if labels is None:
-            labels = merged
-        else:
-            labels = _renamed(labels, "class_id", merged).union(merged.join(labels, "id", "left_anti"))
-            labels = stored(labels, "labels")
-        now = checked.select("a", "b")
-        tested = now if tested is None else tested.union(now)
+        return None if links.isEmpty() else connected(links)
+
+    def with_merged(labels: DataFrame | None, merged: DataFrame | None) -> DataFrame | None:
+        if labels is None or merged is None:
+            return merged if labels is None else labels
+        return stored(_renamed(labels, "class_id", merged).union(merged.join(labels, "id", "left_anti")), "labels")
+
+    tested = labels = files = None
+    for seeds in LEADER_ROUNDS:
+        members = _mixed_groups(members, seeds, files)
+        files = 1 + 8 * members.count() // ROWS
+        pairs = stored(_pairs(_met_leaders(members), tested), "pairs", files)
+        if n_pairs := pairs.count():
+            checked = compared(pairs, n_pairs, shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+            merged = merged_classes(checked)
+            labels = with_merged(labels, merged)
+            members = members if merged is None else _renamed(members, "label", merged)
+            now = checked.select("a", "b")
+            tested = now if tested is None else tested.union(now)
+    mixed = stored(_mixed_groups(members, range(1), files).select("id", "n", "label").distinct(), "mixed", files)
+    if not mixed.isEmpty():
+        runs = shingles_of(mixed)
+        pairs = stored(_pairs(_met_by_rare_shingles(mixed, runs, similarity), tested), "pairs")
+        if n_pairs := pairs.count():
+            labels = with_merged(labels, merged_classes(compared(pairs, n_pairs, runs)))
     first = texts.select("digest", F.col("id").alias("text_id"))
     out = signed.filter("id is not null").select("id", "digest").join(first, "digest")
     if labels is None:

@@ -1,5 +1,6 @@
 """Near copies, benchmark passages and quality rules against brute force."""
 
+import random
 import re
 from itertools import combinations
 
@@ -45,9 +46,7 @@ def test_long_chains_and_large_groups(spark):
     assert {found[i] for i in range(25)} == {0} and {found[i] for i in range(25, 425)} == {25}
 
 
-def test_links_match_brute_force(spark):
-    texts = [changed(prose(k, 100), *range(0, 20 * (i % 3), 20)) if i else prose(k, 100) for k in range(20) for i in range(4)]
-
+def brute_force_classes(texts):
     def runs(text):
         words, seen, out = text.split(), {}, set()
         for at in range(len(words) - 4):
@@ -58,10 +57,32 @@ def test_links_match_brute_force(spark):
 
     sets, parent = [runs(t) for t in texts], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+        common = len(sets[a] & sets[b])
+        if common >= 0.8 * (len(sets[a]) + len(sets[b]) - common):
             old, new = max(parent[a], parent[b]), min(parent[a], parent[b])
             parent = [new if p == old else p for p in parent]
-    assert dict(near_duplicate_classes(documents(spark, texts)).collect()) == dict(enumerate(parent))
+    return dict(enumerate(parent))
+
+
+def test_links_match_brute_force(spark):
+    texts = [changed(prose(k, 100), *range(0, 20 * (i % 3), 20)) if i else prose(k, 100) for k in range(20) for i in range(4)]
+    assert dict(near_duplicate_classes(documents(spark, texts)).collect()) == brute_force_classes(texts)
+
+
+def template_texts(n, n_own):
+    """Made-up texts of one template, most of them not quite similar enough to be copies, and copies of every 20th."""
+    template, texts = prose(1, 300).split(), []
+    for i in range(n):
+        own, rng = list(template), random.Random(i)
+        for k in range(n_own):
+            own[300 // n_own * k + rng.randrange(300 // n_own)] = f"own{i}n{k}"
+        texts.append(" ".join(own))
+    return texts + [changed(texts[i], *range(5, 300, 50)) for i in range(0, n, 20)]
+
+
+def test_copies_among_many_texts_of_one_template(spark):
+    texts = template_texts(1000, 5)
+    assert dict(near_duplicate_classes(documents(spark, texts)).collect()) == brute_force_classes(texts)
 
 
 def test_one_document_of_each_class_stays(spark):
