@@ -146,10 +146,10 @@ def _pairs(met: DataFrame, tested: DataFrame | None) -> DataFrame:
     return pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
 
 
-def _met_leaders(groups: DataFrame) -> DataFrame:
+def _met_leaders(groups: DataFrame, similarity: float) -> DataFrame:
     """Members of groups, each with a leader of another class and a fitting length as ``other``."""
     met = groups.select("id", "n", "label", F.explode("leaders").alias("other"))
-    return met.filter((F.col("label") != F.col("other.label")) & (F.least("n", "other.n") >= 0.8 * F.greatest("n", "other.n")))
+    return met.filter((F.col("label") != F.col("other.label")) & (F.least("n", "other.n") >= similarity * F.greatest("n", "other.n") - 1e-6))
 
 
 def _met_by_rare_shingles(texts: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
@@ -258,7 +258,7 @@ def near_duplicate_classes(
     for seeds in LEADER_ROUNDS:
         members = _mixed_groups(members, seeds, files)
         files = 1 + 8 * members.count() // ROWS
-        pairs = stored(_pairs(_met_leaders(members), tested), "pairs", files)
+        pairs = stored(_pairs(_met_leaders(members, similarity), tested), "pairs", files)
         if n_pairs := pairs.count():
             checked = compared(pairs, n_pairs, shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
             merged = merged_classes(checked)

@@ -69,6 +69,12 @@ def test_links_match_brute_force(spark):
     assert dict(near_duplicate_classes(documents(spark, texts)).collect()) == brute_force_classes(texts)
 
 
+def test_a_lower_similarity_admits_other_lengths(spark):
+    docs = documents(spark, [prose(1, 100), prose(1, 100) + " " + prose(2, 30)])
+    assert dict(near_duplicate_classes(docs, similarity=0.7).collect()) == {0: 0, 1: 0}
+    assert dict(near_duplicate_classes(docs).collect()) == {0: 0, 1: 1}
+
+
 def template_texts(n, n_own):
     """Made-up texts of one template, most of them not quite similar enough to be copies, and copies of every 20th."""
     template, texts = prose(1, 300).split(), []
