@@ -1,7 +1,8 @@
 """Quality rules on whole texts, and removal of lines that many documents of a host repeat.
 
-Everything here is a DataFrame expression: lines are hashed and counted per host
-with partial aggregates, and only lines above the limit are joined back.
+Everything here is a DataFrame expression: lines of every length are hashed and
+counted per host with partial aggregates, and only lines above the limit are joined
+back.  The first document with such a line keeps it, so no text is lost altogether.
 """
 
 from __future__ import annotations
@@ -11,15 +12,12 @@ from pyspark.sql import functions as F
 
 from orderpulse.llm.shared import stored
 
-#: The white space that separates words.
-BLANKS = " \t\n\x0b\x0c\r"
-
 #: Low bits of a window's key that hold its place in the text; longer texts use wider keys.
 PLACE_BITS = 21
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.translate(text, BLANKS[1:], " " * 5), " "), "")
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
 
 
 def _repeated_words(df: DataFrame) -> DataFrame:
@@ -77,42 +75,50 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     half of them in repeated 3-word windows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, BLANKS, "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     df = docs.select(F.col(id_col), text.alias("text"), _words(text).alias("words"), lines.alias("lines"))
     measured = _repeated_words(df).select(
         id_col,
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.translate("text", BLANKS, "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
     )
     return measured.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
-def _normalised(line: Column) -> Column:
+def _normalised(text: Column) -> Column:
     """Lower case, digits as 0 and single blanks, so that dates and counters do not hide a repeated line."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\d+", "0"), r"[ \t-\r]+", " "))
+    return F.regexp_replace(F.regexp_replace(F.lower(text), r"\d+", "0"), r"[ \t\x0b-\r]{2,}|[\t\x0b-\r]", " ")
+
 
+def host_lines(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text") -> DataFrame:
+    """``id, host, copy, line, n`` of every line with a word: hashes of its text and of itself, and its words."""
+    lines = docs.select(
+        F.col(id_col).alias("id"),
+        F.coalesce(host_col, F.lit("")).alias("host"),
+        F.xxhash64(text_col).alias("copy"),
+        F.explode(F.split(_normalised(F.col(text_col)), "\n")).alias("text"),
+    )
+    lines = lines.withColumn("text", F.trim("text")).filter("text <> ''")
+    n_words = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
+    return lines.select("id", "host", "copy", F.xxhash64("text").alias("line"), n_words.alias("n"))
 
-def frequent_lines(docs: DataFrame, max_docs: int, max_words: int, host_col: str = "source", text_col: str = "text") -> DataFrame:
-    """``host, line`` of lines found in more than ``max_docs`` different texts of a host; ``line`` is a hash.
 
-    Exact copies of a text count once.  Lines of over ``max_words`` words are
-    passages, which near-duplicate removal judges, and stay out.
+def frequent_lines(lines: DataFrame, max_docs: int) -> DataFrame:
+    """``host, line, first_id`` of ``host_lines`` found in more than ``max_docs`` different texts of a host.
+
+    Exact copies of a text count once.  ``first_id`` is the least id that has the line.
     """
-    lines = docs.select(
-        F.coalesce(host_col, F.lit("")).alias("host"), F.xxhash64(text_col).alias("copy"), F.explode(F.split(text_col, "\n")).alias("line")
-    ).filter(F.length("line") <= 40 * max_words)
-    lines = lines.filter(F.size(_words(F.col("line"))).between(1, max_words))
-    per_text = lines.select("host", "copy", F.xxhash64(_normalised(F.col("line"))).alias("line")).distinct()
-    return per_text.groupBy("host", "line").agg(F.count("*").alias("n_docs")).filter(F.col("n_docs") > max_docs).select("host", "line")
+    per_text = lines.groupBy("host", "line", "copy").agg(F.min("id").alias("first_id"))
+    counted = per_text.groupBy("host", "line").agg(F.count("*").alias("n_docs"), F.min("first_id").alias("first_id"))
+    return counted.filter(F.col("n_docs") > max_docs).select("host", "line", "first_id")
 
 
 def apply_quality_rules(
     docs: DataFrame,
     max_docs: int = 20,
-    max_words: int = 30,
     min_left: int = 30,
     id_col: str = "doc_id",
     host_col: str = "source",
@@ -121,17 +127,16 @@ def apply_quality_rules(
     """The measures of ``text_measures`` with ``n_removed``, ``removed_lines`` and the verdict ``kept``.
 
     ``n_removed`` counts the words of lines that over ``max_docs`` texts of the
-    document's host repeat, and ``removed_lines`` has their hashes.  A document that passes the base rules is rejected if
+    document's host repeat and an earlier document keeps, and ``removed_lines`` has
+    their hashes.  A document that passes the base rules is rejected if
     less than ``min_left`` percent of its words remain.  A null host is a host of
     its own.  Returns a row per document; ids must be unique, null ids are kept
     with nothing removed.
     """
-    frequent = stored(frequent_lines(docs, max_docs, max_words, host_col, text_col), "frequent-lines")
-    lines = docs.select(
-        F.col(id_col), F.coalesce(host_col, F.lit("")).alias("host"), F.explode(F.split(text_col, "\n")).alias("text")
-    ).filter(F.length("text") <= 40 * max_words)
-    hashed = lines.select(id_col, "host", F.xxhash64(_normalised(F.col("text"))).alias("line"), F.size(_words(F.col("text"))).alias("n"))
-    removed = hashed.join(frequent, ["host", "line"]).groupBy(id_col).agg(F.sum("n").alias("n_removed"), F.collect_set("line").alias("removed_lines"))
+    lines = stored(host_lines(docs, id_col, host_col, text_col), "lines")
+    frequent = stored(frequent_lines(lines, max_docs), "frequent-lines")
+    repeated = lines.join(frequent, ["host", "line"]).filter("id <> first_id")
+    removed = repeated.groupBy(F.col("id").alias(id_col)).agg(F.sum("n").alias("n_removed"), F.collect_set("line").alias("removed_lines"))
     out = text_measures(docs, id_col, text_col).join(removed, id_col, "left")
     out = out.withColumn("n_removed", F.coalesce("n_removed", F.lit(0)).cast("long"))
     left = 100 * (F.col("n_words") - F.col("n_removed"))
@@ -150,7 +155,7 @@ def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", host_col: str =
         changes, F.col(f"original.{id_col}") == F.col("changed_id"), "left"
     )
     text, gone = F.col(f"original.{text_col}"), F.col("change.removed_lines")
-    left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(gone, F.xxhash64(_normalised(line))))
+    left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(gone, F.xxhash64(F.trim(_normalised(line)))))
     cleaned = F.when(gone.isNull(), text).otherwise(F.array_join(left, "\n"))
     columns = [cleaned.alias(c) if c == text_col else F.col(f"original.{c}") for c in docs.columns]
     return joined.filter(F.coalesce("change.kept", F.lit(True))).select(columns)

@@ -162,10 +162,17 @@ def test_lines_that_a_host_repeats(spark):
     texts = [f"{prose(i, 80)}\n{notice.replace('12', str(i))}" for i in range(8)] + ["\n".join([notice] * 20 + [prose(99, 30)])] + [f"{prose(50, 80)}\n{notice}"]
     docs = documents(spark, texts, ["a"] * 9 + ["b"])
     verdicts = {r.doc_id: r for r in apply_quality_rules(docs, max_docs=5).collect()}
-    assert [verdicts[i].n_removed for i in (0, 7, 9)] == [6, 6, 0] and verdicts[0].kept and verdicts[9].kept
+    assert [verdicts[i].n_removed for i in (0, 7, 9)] == [0, 6, 0] and verdicts[0].kept and verdicts[9].kept
     assert verdicts[8].n_removed == 120 and not verdicts[8].kept
     hosts = documents(spark, [f"{prose(i, 80)}\n{notice}" for i in range(30)])
     kept = keep_good_documents(hosts)
     assert kept.columns == hosts.columns
-    assert {r.doc_id: r.text for r in kept.collect()} == {i: prose(i, 80) for i in range(30)}
+    assert {r.doc_id: r.text for r in kept.collect()} == {i: prose(i, 80) for i in range(1, 30)} | {0: f"{prose(0, 80)}\n{notice}"}
     assert keep_good_documents(hosts.limit(0)).count() == 0
+
+
+def test_long_passages_that_a_host_repeats(spark):
+    passage = prose(77, 400)
+    docs = documents(spark, [f"{prose(i, 300)}\n{passage}" for i in range(25)])
+    assert [r.n_removed for r in apply_quality_rules(docs).orderBy("doc_id").collect()] == [0] + [400] * 24
+    assert {r.doc_id: passage in r.text for r in keep_good_documents(docs).collect()} == {i: i == 0 for i in range(25)}
