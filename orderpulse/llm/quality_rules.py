@@ -107,13 +107,12 @@ def host_lines(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source"
 
 
 def frequent_lines(lines: DataFrame, max_docs: int) -> DataFrame:
-    """``host, line, first_id`` of ``host_lines`` found in more than ``max_docs`` different texts of a host.
+    """``host, line`` of ``host_lines`` found in more than ``max_docs`` different texts of a host.
 
-    Exact copies of a text count once.  ``first_id`` is the least id that has the line.
+    Exact copies of a text count once.
     """
-    per_text = lines.groupBy("host", "line", "copy").agg(F.min("id").alias("first_id"))
-    counted = per_text.groupBy("host", "line").agg(F.count("*").alias("n_docs"), F.min("first_id").alias("first_id"))
-    return counted.filter(F.col("n_docs") > max_docs).select("host", "line", "first_id")
+    per_text = lines.select("host", "line", "copy").distinct()
+    return per_text.groupBy("host", "line").agg(F.count("*").alias("n_docs")).filter(F.col("n_docs") > max_docs).select("host", "line")
 
 
 def apply_quality_rules(
@@ -127,20 +126,32 @@ def apply_quality_rules(
     """The measures of ``text_measures`` with ``n_removed``, ``removed_lines`` and the verdict ``kept``.
 
     ``n_removed`` counts the words of lines that over ``max_docs`` texts of the
-    document's host repeat and an earlier document keeps, and ``removed_lines`` has
-    their hashes.  A document that passes the base rules is rejected if
-    less than ``min_left`` percent of its words remain.  A null host is a host of
-    its own.  Returns a row per document; ids must be unique, null ids are kept
+    document's host repeat, and ``removed_lines`` has their hashes.  Of the documents
+    that pass the base rules, the one with the least id keeps such a line.  A document
+    that passes the base rules is rejected if less than ``min_left`` percent of its words
+    remain; if it is the one that keeps some line, it stays whole instead, so that of many
+    near copies one survives and no line is lost.  A null host is a host of its own.  Returns a row per document; ids must be unique, null ids are kept
     with nothing removed.
     """
     lines = stored(host_lines(docs, id_col, host_col, text_col), "lines")
     frequent = stored(frequent_lines(lines, max_docs), "frequent-lines")
-    repeated = lines.join(frequent, ["host", "line"]).filter("id <> first_id")
-    removed = repeated.groupBy(F.col("id").alias(id_col)).agg(F.sum("n").alias("n_removed"), F.collect_set("line").alias("removed_lines"))
-    out = text_measures(docs, id_col, text_col).join(removed, id_col, "left")
-    out = out.withColumn("n_removed", F.coalesce("n_removed", F.lit(0)).cast("long"))
-    left = 100 * (F.col("n_words") - F.col("n_removed"))
-    return out.withColumn("kept", ~F.col("base_failed") & (left >= min_left * F.col("n_words")))
+    repeated = stored(lines.filter("id is not null").join(frequent, ["host", "line"]).select("id", "host", "line", "n"), "repeated-lines")
+    measures = stored(text_measures(docs, id_col, text_col), "measures")
+    passed = measures.filter(~F.col("base_failed")).select(F.col(id_col).alias("id"))
+    first = stored(repeated.join(passed, "id").groupBy("host", "line").agg(F.min("id").alias("first_id")), "first-lines")
+    marked = repeated.join(first, ["host", "line"], "left").withColumn("stays", F.col("id").eqNullSafe(F.col("first_id")))
+    removed = marked.groupBy(F.col("id").alias(id_col)).agg(
+        F.sum(F.when(~F.col("stays"), F.col("n"))).alias("n_removed"),
+        F.collect_set(F.when(~F.col("stays"), F.col("line"))).alias("removed_lines"),
+        F.max("stays").alias("keeps_line"),
+    )
+    out = measures.join(removed, id_col, "left").withColumn("n_removed", F.coalesce("n_removed", F.lit(0)).cast("long"))
+    enough = 100 * (F.col("n_words") - F.col("n_removed")) >= min_left * F.col("n_words")
+    out = out.withColumn("whole", ~enough & F.coalesce("keeps_line", F.lit(False)))
+    out = out.withColumn("kept", ~F.col("base_failed") & (enough | F.col("whole")))
+    cut = ~F.col("whole") & (F.col("n_removed") > 0)
+    out = out.withColumn("removed_lines", F.when(cut, F.col("removed_lines"))).withColumn("n_removed", F.when(cut, F.col("n_removed")).otherwise(0))
+    return out.drop("whole", "keeps_line")
 
 
 def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text") -> DataFrame:

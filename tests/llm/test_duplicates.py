@@ -176,3 +176,13 @@ def test_long_passages_that_a_host_repeats(spark):
     docs = documents(spark, [f"{prose(i, 300)}\n{passage}" for i in range(25)])
     assert [r.n_removed for r in apply_quality_rules(docs).orderBy("doc_id").collect()] == [0] + [400] * 24
     assert {r.doc_id: passage in r.text for r in keep_good_documents(docs).collect()} == {i: i == 0 for i in range(25)}
+
+
+def test_one_of_many_near_copies_survives_the_line_rules(spark):
+    """Copies of a made-up text with a word changed in one line each, after a short document with one of the lines."""
+    lines = [prose(i, 12) for i in range(12)]
+    copies = ["\n".join(changed(x, 5) if k == i % 12 else x for k, x in enumerate(lines)) for i in range(36)]
+    copies = [f"{x} own{i}" for i, x in enumerate(copies)]
+    docs = documents(spark, [lines[3], *copies])
+    good = keep_good_documents(docs)
+    assert {r.doc_id: r.text for r in remove_near_duplicates(good).collect()} == {1: copies[0]}
