@@ -1,9 +1,10 @@
 """Main text of web pages, from one pass over the parser's events.
 
 The events give blocks of text (lines) with their share of tags.  Smoothing the
-text-to-tag ratio along the page and keeping what lies above its mean finds where
-the prose is; the page sections that hold it are the content, whole, so that a
-short paragraph between long ones stays.  Menus, forms, notices and the like are
+text-to-tag ratio along the page and marking long blocks where it is high finds
+the prose; the least part of the page that holds all of it is the content, whole,
+so that a short paragraph between long ones stays.  Articles count as one piece, and
+if they hold most of the prose, text outside them is left out.  Menus, forms, notices and the like are
 left out by their elements and class names wherever they stand.
 """
 
@@ -45,7 +46,7 @@ class PageBlocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # element, left out, number of its section
         self.depth: Counter[str] = Counter()  # open elements by name
-        self.sections: list[tuple[int, bool]] = [(0, False)]  # parent, inside an article
+        self.sections: list[tuple[int, int]] = [(0, 0)]  # parent, outermost article around it or 0
         self.parts: list[str] = []
         self.tags = 1
         self.blocks: list[tuple[str, int, int]] = []  # text, tags, section
@@ -70,14 +71,16 @@ class PageBlocks(HTMLParser):
         if tag in VOID:
             return
         section, out = self._section(), bool(self.open) and self.open[-1][1]
-        in_article = self.sections[section][1]
+        article = self.sections[section][1]
+        in_article = article > 0
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         out = out or tag in LEFT_OUT or tag == "header" and not in_article
         out = out or tag not in ("html", "body", "article", "main") and bool(names) and bool(LEFT_OUT_NAMES.search(names))
         out = out or tag == "article" and in_article and bool(LEFT_OUT_NAMES.search(names))
         if tag in SECTIONS:
-            self.sections.append((section, in_article or tag in CONTENT))
-            section = len(self.sections) - 1
+            own = len(self.sections)
+            self.sections.append((section, article or (own if tag in CONTENT else 0)))
+            section = own
         self.open.append((tag, out, section))
         self.depth[tag] += 1
 
@@ -99,6 +102,13 @@ class PageBlocks(HTMLParser):
         super().close()
         self._end_block()
 
+    def path(self, section: int) -> list[int]:
+        """The sections around ``section`` from the page down to itself."""
+        out = [section]
+        while out[-1]:
+            out.append(self.sections[out[-1]][0])
+        return out[::-1]
+
 
 def _smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     reach = int(3 * sigma)
@@ -115,15 +125,26 @@ def main_text(html: str | None, sigma: float = 1.5) -> str:
     page.close()
     if not page.blocks:
         return ""
-    ratio = _smoothed(np.array([len(text) / tags for text, tags, _ in page.blocks]), sigma)
-    dense = {section for (_, _, section), r in zip(page.blocks, ratio) if r >= ratio.mean() - 1e-9}
-    if any(page.sections[s][1] for s in dense):  # prose inside an article: all of the articles, and nothing else
-        return " ".join(text for text, _, section in page.blocks if page.sections[section][1])
-    inside = set(dense)
-    for section in range(1, len(page.sections)):
-        if page.sections[section][0] in inside - {0}:
+    own = np.array([len(text) / tags for text, tags, _ in page.blocks])
+    ratio = _smoothed(own, sigma)
+    long = own >= own.mean() - 1e-9
+    prose = long & (ratio >= ratio.mean() / 2)  # neither short blocks beside prose nor long ones far from it
+    dense = [(len(text), section) for (text, _, section), d in zip(page.blocks, prose if prose.any() else long) if d]
+    articles = {page.sections[section][1] for _, section in dense} - {0}
+    in_articles = 2 * sum(n for n, section in dense if page.sections[section][1]) >= sum(n for n, _ in dense)
+    if in_articles:
+        held = articles
+    else:  # a section of a single block is a paragraph, which belongs to the section around it
+        blocks = Counter(section for _, _, section in page.blocks)
+        held = articles | {page.sections[s][0] if blocks[s] == 1 else s for _, s in dense if not page.sections[s][1]}
+    around = [page.path(section) for section in held]
+    depth = sum(len(set(level)) == 1 for level in zip(*around))
+    common = around[0][depth - 1]
+    inside = {0} if common == 0 else set()
+    for section in range(len(page.sections)):
+        if section == common or page.sections[section][0] in inside:
             inside.add(section)
-    return " ".join(text for text, _, section in page.blocks if section in inside)
+    return " ".join(text for text, _, section in page.blocks if section in inside and (page.sections[section][1] or not in_articles))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

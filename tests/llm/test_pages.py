@@ -47,6 +47,21 @@ def test_main_text_of_a_page(spark):
     assert {r.page_id: r.text for r in extract_main_text(pages).collect()} | {4: ""} == {1: expected, 2: "", 3: "", 4: ""}
 
 
+def test_pages_without_an_article_keep_short_paragraphs():
+    parts = [prose(i, 60 if i in (0, 9) else 8) for i in range(10)]
+    text = "<div id=text>" + "".join(f"<div>{p}</div>" for p in parts) + "</div>"
+    assert main_text(f"<body><div class=top>Home</div>{text}<div>Imprint</div></body>") == " ".join(parts)
+    assert " ".join(parts) in main_text(f"<body>{text}<article><p>{prose(20, 30)}</p></article></body>")
+
+
+def test_articles_without_prose_beside_the_main_one_are_left_out():
+    posts = "<article><p>Yes.</p></article>"
+    page = f"<body><div><article><p>{prose(1, 90)}</p></article>{posts}</div><div>{posts * 3}</div></body>"
+    assert main_text(page) == prose(1, 90)
+    thread = f"<body><div><article><p>{prose(1, 90)}</p></article>{posts}<article><p>{prose(2, 90)}</p></article></div></body>"
+    assert main_text(thread) == f"{prose(1, 90)} Yes. {prose(2, 90)}"
+
+
 def luhn(digits):
     values = [int(d) for d in reversed(digits)]
     return sum(v if i % 2 == 0 else sum(divmod(2 * v, 10)) for i, v in enumerate(values)) % 10 == 0
