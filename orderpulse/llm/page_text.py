@@ -23,13 +23,16 @@ LEFT_OUT = frozenset(
     "head title nav footer aside form script style noscript template button select textarea input iframe object svg canvas"
     " audio video menu dialog datalist".split()
 )
-#: Words in class, id and role that mark such parts.
-LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|overlay|sidebar|side|widget"
+#: Words in class, id and role that mark such parts; inside articles only as whole names.
+NAMES = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|overlay|sidebar|side|widget"
     r"|comments?|replies|disqus|nav\w*|menu\w*|breadcrumbs?|footer|masthead|header|share|sharing|social|related|recommended"
-    r"|newsletter|subscribe|signup|login|search|pagination|pager|skip|complementary|contentinfo|navigation)(?=$|[\s_-])",
-    re.IGNORECASE,
+    r"|newsletter|subscribe|signup|login|search|pagination|pager|skip|complementary|contentinfo|navigation)"
 )
+LEFT_OUT_NAME = re.compile(NAMES, re.IGNORECASE)
+LEFT_OUT_PART = re.compile(rf"(?:^|[\s_-]){NAMES}(?=$|[\s_-])", re.IGNORECASE)
+#: Elements whose ids are made from titles.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 SECTIONS = frozenset("body main article section div td".split())
 CONTENT = frozenset("main article".split())
 INLINE = frozenset(
@@ -39,6 +42,19 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
+def _named_out(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether class, id or role mark an element as no part of the article."""
+    given = {k: v for k, v in attrs if v}
+    names = f"{given.get('class', '')} {given.get('role', '')}"
+    own_id = given.get("id", "")
+    if in_article and tag != "article":
+        whole = names.split() + ([] if tag in TITLED else [own_id])
+        return any(LEFT_OUT_NAME.fullmatch(name) and name.lower() != "header" for name in whole)
+    if tag in TITLED:  # an id like "side-effects" is a title, one like "comments" a part of the page
+        return bool(LEFT_OUT_PART.search(names)) or tag == "section" and bool(LEFT_OUT_NAME.fullmatch(own_id))
+    return bool(LEFT_OUT_PART.search(f"{names} {own_id}"))
+
+
 class PageBlocks(HTMLParser):
     """Collects blocks of text, each with its tags and the sections around it."""
 
@@ -73,10 +89,9 @@ class PageBlocks(HTMLParser):
         section, out = self._section(), bool(self.open) and self.open[-1][1]
         article = self.sections[section][1]
         in_article = article > 0
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         out = out or tag in LEFT_OUT or tag == "header" and not in_article
-        out = out or tag not in ("html", "body", "article", "main") and bool(names) and bool(LEFT_OUT_NAMES.search(names))
-        out = out or tag == "article" and in_article and bool(LEFT_OUT_NAMES.search(names))
+        if tag not in ("html", "body", "main") and (tag != "article" or in_article):
+            out = out or _named_out(tag, attrs, in_article)
         if tag in SECTIONS:
             own = len(self.sections)
             self.sections.append((section, article or (own if tag in CONTENT else 0)))

@@ -62,6 +62,12 @@ def test_articles_without_prose_beside_the_main_one_are_left_out():
     assert main_text(thread) == f"{prose(1, 90)} Yes. {prose(2, 90)}"
 
 
+def test_titles_in_ids_do_not_drop_sections():
+    body = f"<p>{prose(1, 60)}</p><section id='side-effects'><h2 id='related-work'>Work</h2><p class='search-result'>Found.</p></section>"
+    assert main_text(f"<article>{body}<div class='box share'>Share</div></article>") == f"{prose(1, 60)} Work Found."
+    assert main_text(f"<div>{body.replace('search-result', 'x')}</div><section id=comments>No.</section>") == f"{prose(1, 60)} Work Found."
+
+
 def luhn(digits):
     values = [int(d) for d in reversed(digits)]
     return sum(v if i % 2 == 0 else sum(divmod(2 * v, 10)) for i, v in enumerate(values)) % 10 == 0
