@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from orderpulse.llm.shared import stored
 
-#: Low bits of a window's key that hold its place in the text; longer texts use wider keys.
-PLACE_BITS = 21
+#: Low bits of a window's key that hold its place in the text; longer texts, where the rest would be too few, use wider keys.
+PLACE_BITS = 16
 
 
 def _words(text: Column) -> Column:

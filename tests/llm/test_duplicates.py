@@ -186,3 +186,9 @@ def test_one_of_many_near_copies_survives_the_line_rules(spark):
     docs = documents(spark, [lines[3], *copies])
     good = keep_good_documents(docs)
     assert {r.doc_id: r.text for r in remove_near_duplicates(good).collect()} == {1: copies[0]}
+
+
+def test_long_texts_have_no_false_repeats(spark):
+    """The hashes of the two made-up windows agree in their first 43 bits."""
+    text = " ".join(["one two w7516006", *(f"x{i}" for i in range(70_000)), "one two w8729832"])
+    assert [r.n_repeat_words for r in apply_quality_rules(documents(spark, [text])).collect()] == [0]
