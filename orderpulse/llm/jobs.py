@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from orderpulse.llm import (
     contamination,
+    language,
     near_duplicates,
     packing,
     page_text,
+    periodic_runs,
     personal_data,
     prefix_counts,
     quality_model,
     quality_rules,
     token_files,
+    vector_clusters,
     web_archives,
 )
 from orderpulse.llm.shared import new_folder
@@ -122,3 +125,46 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return web_archives.read_archives(spark, out, names).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def vector_clusters_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, after ten rounds with eight centroids."""
+    scaled = vector_clusters.scaled_vectors(table(spark, folder, "embeddings"), size=64, scale=1024)
+    assigned, centroids = vector_clusters.cluster_vectors(scaled, n_clusters=8, rounds=10, seed=3)
+    total = centroids.select(F.sum("inertia").alias("inertia"))
+    written = F.concat_ws(",", F.transform("centroid", lambda x: x.cast("string")))
+    named = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), F.sha2(written, 256).alias("centroid_sha256"))
+    described = assigned.join(F.broadcast(named), "cluster").join(F.broadcast(total))
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Count and longest of every document's periodic runs, with digests of all runs and of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.reduce(
+        "runs",
+        F.lit(None).cast("struct<start: long, length: long, period: long>"),
+        lambda best, run: F.when(F.coalesce(best.length, F.lit(0)) >= run.length, best).otherwise(run),
+    )
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")))
+    digest = F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256)
+    described = found.withColumn("longest", longest)
+    return described.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        digest.alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from those outside the held-out fifth."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.learn_languages(docs.filter(~held_out))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), language.predicted_language(model, F.col("text")).alias("found"))
+    return predicted.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")

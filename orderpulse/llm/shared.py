@@ -45,6 +45,23 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
+class Rounds:
+    """A table that is written anew each round; only the latest copy stays on disk."""
+
+    def __init__(self, df: DataFrame, label: str):
+        self.label, self.path = label, None
+        self.replace(df)
+
+    def replace(self, df: DataFrame) -> None:
+        """Write ``df``, which may read the present copy, and remove that one afterwards."""
+        path, before = new_folder(df.sparkSession, self.label), self.path
+        df.write.parquet(path)
+        self.table, self.path = df.sparkSession.read.schema(df.schema).parquet(path), path
+        if before:
+            files, root = open_folder(before)
+            files.delete_dir(root)
+
+
 @contextmanager
 def new_file(folder: str, name: str) -> Iterator:
     """A stream whose file appears under ``name`` only once it is complete.
