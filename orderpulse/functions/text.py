@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderpulse.config import ALERT_LABELS
+
 
 def ts_lit(value: datetime | str) -> Column:
     """A ``timestamp_ntz`` literal: wall time without zone, like the log's times."""
@@ -46,6 +48,12 @@ def receipt_label(number: Column, ts: Column) -> Column:
     return document_label("Receipt ", number, ts)
 
 
+def meant_label(status: Column) -> Column:
+    """The alert label that ``status`` equals but for case and outer white space; NULL if there is none."""
+    bare = F.lower(F.regexp_replace(status, r"(?U)^\s+|\s+$", ""))
+    return F.element_at(F.create_map(*[F.lit(x) for label in ALERT_LABELS for x in (label.lower(), label)]), bare)
+
+
 def recipient_address(user_id: Column) -> Column:
     """Mail address of a user: the id's 4th, 5th, 3rd, 2nd and 1st dash groups, upper case.
 

@@ -38,6 +38,12 @@ def latest_kind_values(order_logs: DataFrame, kind: str, scope_ids: DataFrame |
     return latest_rows(rows, ["order_id"])
 
 
+def as_log_rows(values: DataFrame, scope_ids: DataFrame) -> DataFrame:
+    """Stored latest values (with ``n_rows``) of scoped orders, each as often as the log holds it."""
+    held = values.join(scope_ids, "order_id", "left_semi")
+    return held.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n_rows")))).select("order_id", "status")
+
+
 def usable_receipts(receipt_logs: DataFrame) -> DataFrame:
     """Receipt rows that are active and reserved, with their label."""
     return receipt_logs.filter((F.col("active_mode") == 1) & (F.col("reserve_mode") == 1)).select(
@@ -45,21 +51,20 @@ def usable_receipts(receipt_logs: DataFrame) -> DataFrame:
     )
 
 
-def latest_receipt(order_logs: DataFrame, receipt_logs: DataFrame, kind: str, scope_ids: DataFrame) -> DataFrame:
-    """Usable receipt set by each scoped order's latest receipt row.
+def latest_receipt(latest: DataFrame, receipt_logs: DataFrame) -> DataFrame:
+    """Usable receipt named by each order's latest receipt row (``order_id, status``).
 
     Ranked first, then joined to the active-and-reserved receipt rows: an
     inactive latest receipt gives no row even when an older one is active.
     """
-    latest = latest_kind_values(order_logs, kind, scope_ids).select("order_id", F.col("status").alias("receipt_id"))
-    return latest.join(usable_receipts(receipt_logs), "receipt_id").select("order_id", "receipt_id", "receipt").distinct()
+    named = latest.select("order_id", F.col("status").alias("receipt_id"))
+    return named.join(usable_receipts(receipt_logs), "receipt_id").select("order_id", "receipt_id", "receipt").distinct()
 
 
-def latest_product(order_logs: DataFrame, products: DataFrame, kind: str, scope_ids: DataFrame) -> DataFrame:
-    """Product name set by each scoped order's latest product row; repeats multiply."""
-    latest = latest_kind_values(order_logs, kind, scope_ids).select("order_id", F.col("status").alias("_pid"))
+def latest_product(latest: DataFrame, products: DataFrame) -> DataFrame:
+    """Product name set by each order's latest product row (``order_id, status``); repeats multiply."""
     catalogue = products.select(F.col("id").alias("_pid"), "product_name")
-    return latest.join(catalogue, "_pid").select("order_id", "product_name")
+    return latest.join(catalogue, F.col("status") == F.col("_pid")).select("order_id", "product_name")
 
 
 def latest_attribute_values(order_logs: DataFrame) -> DataFrame:

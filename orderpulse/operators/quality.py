@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.config import ALERT_LABELS, KIND_IDS, STATUS_IDS, AlertSettings
-from orderpulse.sources.tables import LOG_COLUMNS, SENT_COLUMNS
+from orderpulse.functions.text import meant_label
+from orderpulse.sources.tables import LOG_COLUMNS
 
 
 def order_log_copies(order_logs: DataFrame) -> DataFrame:
@@ -14,20 +15,10 @@ def order_log_copies(order_logs: DataFrame) -> DataFrame:
     return order_logs.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies")).filter(F.col("n_copies") >= 2)
 
 
-def sent_log_compaction(notification_logs: DataFrame) -> DataFrame:
-    """One row per distinct sent-log row with the number of its copies."""
-    return notification_logs.groupBy(*SENT_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
-
-
 def sent_label_mismatch(notification_logs: DataFrame) -> DataFrame:
     """Sent rows whose label is not exactly one of the alert labels, with the label it was meant to be."""
-    bare = F.lower(F.regexp_replace(F.col("status"), r"^\s+|\s+$", ""))
-    canonical = None
-    for label in ALERT_LABELS:
-        cond = bare == F.lit(label.lower())
-        canonical = F.when(cond, F.lit(label)) if canonical is None else canonical.when(cond, F.lit(label))
     return notification_logs.filter(~F.coalesce(F.col("status").isin(list(ALERT_LABELS)), F.lit(False))).select(
-        "timestamp", "order_id", "group_id", "status", canonical.alias("canonical")
+        "timestamp", "order_id", "group_id", "status", meant_label(F.col("status")).alias("canonical")
     )
 
 
@@ -60,19 +51,19 @@ def lookup_key_conflicts(users: DataFrame, products: DataFrame, branches: DataFr
 def log_quarantine(order_logs: DataFrame, receipt_logs: DataFrame, products: DataFrame, order_elements: DataFrame, settings: AlertSettings) -> DataFrame:
     """Log rows the alert rules cannot use, one row per (log row, reason).
 
-    Each reason is its own filter or anti join over the log, and the parts are
-    unioned: no join on a value shared by many rows, and a row with two
-    reasons appears twice.
+    Reasons that a row shows by itself come from one scan; ids that point nowhere
+    are found by anti joins with the tables they should point to.  The parts are
+    unioned, so a row with two reasons appears twice.
     """
     kind = F.col("status_type")
-    parts = [
-        order_logs.filter(F.col("timestamp").isNull()).withColumn("reason", F.lit("null_time")),
-        order_logs.filter(F.col("status").isNull()).withColumn("reason", F.lit("null_value")),
-        order_logs.filter(~F.coalesce(kind.isin(list(KIND_IDS.values())), F.lit(False))).withColumn("reason", F.lit("unknown_kind")),
-        order_logs.filter(
-            (kind == F.lit(settings.status_kind)) & ~F.coalesce(F.col("status_id").isin(list(STATUS_IDS.values())), F.lit(False))
-        ).withColumn("reason", F.lit("unknown_status")),
-    ]
+    own = {
+        "null_time": F.col("timestamp").isNull(),
+        "null_value": F.col("status").isNull(),
+        "unknown_kind": ~F.coalesce(kind.isin(list(KIND_IDS.values())), F.lit(False)),
+        "unknown_status": (kind == F.lit(settings.status_kind)) & ~F.coalesce(F.col("status_id").isin(list(STATUS_IDS.values())), F.lit(False)),
+    }
+    found = F.array_compact(F.array(*[F.when(condition, F.lit(reason)) for reason, condition in own.items()]))
+    parts = [order_logs.withColumn("reason", F.explode(found))]
     receipt_ids = receipt_logs.select(F.col("receipt_id").alias("_rid")).distinct()
     receipt_rows = order_logs.filter(kind == F.lit(settings.receipt_kind))
     parts.append(

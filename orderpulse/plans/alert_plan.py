@@ -2,8 +2,7 @@
 
 ``AlertPlan`` wires the operators together once, so every stage (open orders,
 triggers, settlement, candidates, unsent rows, messages) is one DataFrame that
-later stages and reports reuse.  Nothing runs until an action; ``persist``
-marks the stages a multi-action run reads more than once.
+later stages and reports reuse.  Nothing runs until an action.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from orderpulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TIME, DEFAULT_SETTINGS, AlertSettings, Rule
 from orderpulse.operators import latest, messages, orders, rules, sent
 from orderpulse.operators.numbering import dense_codes
+from orderpulse.plans.latest_values import LatestValues
 from orderpulse.sources.tables import Tables
 
 ENRICHED_COLUMNS = rules.CANDIDATE_COLUMNS + ["product_name"]
@@ -39,7 +39,12 @@ def attach_author_codes(rows: DataFrame, settings: AlertSettings, by: tuple[str,
 
 
 class AlertPlan:
-    """All stages of an alert run for tables ``t`` and day start ``as_of``."""
+    """All stages of an alert run for tables ``t`` and day start ``as_of``.
+
+    With ``latest_values``, the stored latest value of every order and kind,
+    receipts and products come from there, and of the log only rows at or after
+    ``as_of`` are read; without it they are searched in the whole log.
+    """
 
     def __init__(
         self,
@@ -47,8 +52,10 @@ class AlertPlan:
         as_of: datetime = DEFAULT_AS_OF,
         run_time: datetime = DEFAULT_RUN_TIME,
         settings: AlertSettings = DEFAULT_SETTINGS,
+        latest_values: LatestValues | None = None,
     ) -> None:
         self.t = t
+        self.latest_values = latest_values
         self.as_of = as_of
         self.run_time = run_time
         self.settings = settings
@@ -120,10 +127,16 @@ class AlertPlan:
     def _receipt_rule(self) -> Rule:
         return next(r for r in self.settings.rules if r.needs_receipt)
 
+    def _latest_of_kind(self, kind: str, scope: DataFrame) -> DataFrame:
+        """Values of ``kind`` (``order_id, status``) in force for the orders in ``scope``."""
+        if self.latest_values is None:
+            return latest.latest_kind_values(self.t.order_logs, kind, scope)
+        return latest.as_log_rows(self.latest_values.of_kind(kind), scope)
+
     @cached_property
     def _trigger_receipts(self) -> DataFrame:
         scope = rules.trigger_order_ids(self.t.order_logs, (self._receipt_rule(),), self.as_of)
-        return latest.latest_receipt(self.t.order_logs, self.t.receipt_logs, self.settings.receipt_kind, scope)
+        return latest.latest_receipt(self._latest_of_kind(self.settings.receipt_kind, scope), self.t.receipt_logs)
 
     @cached_property
     def latest_receipt(self) -> DataFrame:
@@ -186,7 +199,7 @@ class AlertPlan:
     def _trigger_products(self) -> DataFrame:
         # Scoped to triggered orders, a superset of the alerted ones, so the
         # enrichment does not depend on the candidate set it enriches.
-        return latest.latest_product(self.t.order_logs, self.t.products, self.settings.product_kind, self._trigger_scope)
+        return latest.latest_product(self._latest_of_kind(self.settings.product_kind, self._trigger_scope), self.t.products)
 
     @cached_property
     def alerts_enriched_unordered(self) -> DataFrame:

@@ -8,6 +8,7 @@ the session's shared checkpoint folder unless a ``state_root`` is given.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from orderpulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TIME, DEFAULT_SETTINGS, AlertSettings
 from orderpulse.functions.text import receipt_label as receipt_label_expr
 from orderpulse.functions.text import recipient_address as address_expr
-from orderpulse.operators import latest, orders, quality, reports, sent
+from orderpulse.operators import audit, history, latest, orders, overview, quality, reports, sent
 from orderpulse.plans import backfill, delivery, hourly
 from orderpulse.plans.alert_plan import AlertPlan
+from orderpulse.plans.latest_values import LatestValues
 from orderpulse.plans.run import returned_rows, run_once, run_with_restart
 from orderpulse.plans.store import AlertStore, new_state_root
-from orderpulse.sources.tables import SENT_COLUMNS, Tables, read_tables
+from orderpulse.plans.versioned import VersionedTable
+from orderpulse.sources.tables import SENT_COLUMNS, Tables, read_or_empty, read_tables
 
 
 def _plan(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF, run_time: datetime = DEFAULT_RUN_TIME,
@@ -29,6 +32,11 @@ def _plan(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF, r
     return AlertPlan(read_tables(spark, base_dir), as_of, run_time, settings)
 
 
+def _linked(order_base: str, receipt_base: str) -> AlertSettings:
+    """Settings whose messages link to orders and receipts under these addresses."""
+    return replace(DEFAULT_SETTINGS, order_base=order_base, receipt_base=receipt_base)
+
+
 def _store(spark: SparkSession, t: Tables, name: str, state_root: str | None) -> AlertStore:
     return AlertStore(spark, state_root or new_state_root(spark, name), t.notification_logs)
 
@@ -125,6 +133,31 @@ def current_order_status(spark: SparkSession, base_dir: str, settings: AlertSett
     return latest.current_order_status(read_tables(spark, base_dir).order_logs, settings.status_kind)
 
 
+def latest_attribute_snapshot(spark: SparkSession, base_dir: str, state_root: str | None = None) -> DataFrame:
+    """Merge the log rows that are new since the last call with this ``state_root`` into the stored latest values."""
+    from orderpulse.streaming.latest_values import keep_latest_values
+
+    root = state_root or new_state_root(spark, "latest-values")
+    return keep_latest_values(spark, f"{base_dir.rstrip('/')}/order_logs.parquet", LatestValues(spark, f"{root}/values"), f"{root}/checkpoint")
+
+
+def order_status_history(spark: SparkSession, base_dir: str, settings: AlertSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return history.order_status_history(read_tables(spark, base_dir).order_logs, settings.status_kind)
+
+
+def order_overview(spark: SparkSession, base_dir: str, settings: AlertSettings = DEFAULT_SETTINGS) -> DataFrame:
+    return overview.order_overview(read_tables(spark, base_dir), settings)
+
+
+def order_progress_report(spark: SparkSession, base_dir: str, settings: AlertSettings = DEFAULT_SETTINGS,
+                          state_root: str | None = None) -> DataFrame:
+    """Write the report by month, replacing the months it has anew, and return all stored months."""
+    path = f"{state_root or new_state_root(spark, 'progress')}/months"
+    report = overview.order_progress_report(read_tables(spark, base_dir), settings)
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    return read_or_empty(spark, path, report.schema).select(report.columns)
+
+
 def receipt_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest.receipt_current_state(read_tables(spark, base_dir).receipt_logs)
 
@@ -147,8 +180,19 @@ def unsent_repeated_keys(spark: SparkSession, base_dir: str, as_of: datetime = D
     return sent.repeated_keys(_plan(spark, base_dir, as_of).unsent)
 
 
-def sent_log_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.sent_log_compaction(read_tables(spark, base_dir).notification_logs)
+def sent_log_compaction(spark: SparkSession, base_dir: str, state_root: str | None = None) -> DataFrame:
+    """Put a sent log without repeated rows in place of the old one, and return it with the number of copies."""
+    return _store(spark, read_tables(spark, base_dir), "compaction", state_root).compact_sent_log()
+
+
+def sent_log_audit(spark: SparkSession, base_dir: str, settings: AlertSettings = DEFAULT_SETTINGS) -> DataFrame:
+    t = read_tables(spark, base_dir)
+    return audit.sent_log_audit(t.order_logs, t.notification_logs, settings.rules)
+
+
+def alert_effect(spark: SparkSession, base_dir: str, settings: AlertSettings = DEFAULT_SETTINGS) -> DataFrame:
+    t = read_tables(spark, base_dir)
+    return audit.alert_effect(t.order_logs, t.notification_logs, settings.rules)
 
 
 def sent_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,28 +228,33 @@ def recipient_address(spark: SparkSession, base_dir: str, as_of: datetime = DEFA
 
 
 # -- messages ------------------------------------------------------------------------
-def digest_lines(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _plan(spark, base_dir, as_of).digest_lines
+def digest_lines(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                 order_base: str = DEFAULT_SETTINGS.order_base, receipt_base: str = DEFAULT_SETTINGS.receipt_base) -> DataFrame:
+    return _plan(spark, base_dir, as_of, settings=_linked(order_base, receipt_base)).digest_lines
 
 
 def need_data_messages(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
-                       run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    return _plan(spark, base_dir, as_of, run_time).need_data_messages
+                       run_time: datetime = DEFAULT_RUN_TIME,
+                       order_base: str = DEFAULT_SETTINGS.order_base, receipt_base: str = DEFAULT_SETTINGS.receipt_base) -> DataFrame:
+    return _plan(spark, base_dir, as_of, run_time, _linked(order_base, receipt_base)).need_data_messages
 
 
 def user_digests(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
-                 run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    return _plan(spark, base_dir, as_of, run_time).user_digests
+                 run_time: datetime = DEFAULT_RUN_TIME,
+                 order_base: str = DEFAULT_SETTINGS.order_base, receipt_base: str = DEFAULT_SETTINGS.receipt_base) -> DataFrame:
+    return _plan(spark, base_dir, as_of, run_time, _linked(order_base, receipt_base)).user_digests
 
 
 def user_digests_capped(spark: SparkSession, base_dir: str, cap: int = 50, as_of: datetime = DEFAULT_AS_OF,
-                        run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    return _plan(spark, base_dir, as_of, run_time).user_digests_capped(cap)
+                        run_time: datetime = DEFAULT_RUN_TIME,
+                        order_base: str = DEFAULT_SETTINGS.order_base, receipt_base: str = DEFAULT_SETTINGS.receipt_base) -> DataFrame:
+    return _plan(spark, base_dir, as_of, run_time, _linked(order_base, receipt_base)).user_digests_capped(cap)
 
 
 def message_payload(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
-                    run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    return _plan(spark, base_dir, as_of, run_time).messages.select("group_id", "user_id", "payload")
+                    run_time: datetime = DEFAULT_RUN_TIME,
+                    order_base: str = DEFAULT_SETTINGS.order_base, receipt_base: str = DEFAULT_SETTINGS.receipt_base) -> DataFrame:
+    return _plan(spark, base_dir, as_of, run_time, _linked(order_base, receipt_base)).messages.select("group_id", "user_id", "payload")
 
 
 def top_recipients(spark: SparkSession, base_dir: str, k: int = 10, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -227,9 +276,14 @@ def order_log_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.order_log_copies(read_tables(spark, base_dir).order_logs)
 
 
-def log_quarantine(spark: SparkSession, base_dir: str, settings: AlertSettings = DEFAULT_SETTINGS) -> DataFrame:
+def log_quarantine(spark: SparkSession, base_dir: str, settings: AlertSettings = DEFAULT_SETTINGS,
+                   state_root: str | None = None) -> DataFrame:
+    """Set the log rows that the rules cannot use aside in a table of their own, in place of the last such list."""
     t = read_tables(spark, base_dir)
-    return quality.log_quarantine(t.order_logs, t.receipt_logs, t.products, t.order_elements, settings)
+    rows = quality.log_quarantine(t.order_logs, t.receipt_logs, t.products, t.order_elements, settings)
+    table = VersionedTable(spark, f"{state_root or new_state_root(spark, 'quarantine')}/quarantine", rows.schema)
+    table.replace(rows)
+    return table.read()
 
 
 def daily_trigger_counts(spark: SparkSession, base_dir: str) -> DataFrame:

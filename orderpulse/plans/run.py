@@ -19,6 +19,7 @@ from orderpulse.config import DEFAULT_AS_OF, DEFAULT_RUN_TIME, DEFAULT_SETTINGS,
 from orderpulse.functions.text import ts_lit
 from orderpulse.operators import messages
 from orderpulse.plans.alert_plan import ENRICHED_COLUMNS, AlertPlan, attach_author_codes
+from orderpulse.plans.latest_values import LatestValues
 from orderpulse.plans.store import AlertStore
 from orderpulse.sources.tables import SCHEMAS, SENT_COLUMNS, Tables
 
@@ -54,17 +55,19 @@ def run_once(
     run_time: datetime = DEFAULT_RUN_TIME,
     settings: AlertSettings = DEFAULT_SETTINGS,
     stop_after: str | None = None,
+    latest_values: LatestValues | None = None,
 ) -> DataFrame:
     """Run the alert job once and return the sent-log rows it appended (with ``run_id``).
 
-    ``t.notification_logs`` is ignored in favour of ``store.sent_log()``.
+    ``t.notification_logs`` is ignored in favour of ``store.sent_log()``.  With
+    ``latest_values``, ``t.order_logs`` needs to hold only rows at or after ``as_of``.
     ``stop_after`` ('staging' or 'outbox') stops the run after that step, as a
     crash would.
     """
     if store.committed(run_id, "sent"):
         return store.appended(run_id)
     if not store.committed(run_id, "staging"):
-        plan = AlertPlan(t.replace(notification_logs=store.sent_log()), as_of, run_time, settings)
+        plan = AlertPlan(t.replace(notification_logs=store.sent_log()), as_of, run_time, settings, latest_values)
         store.write_partition(plan.unsent.select(*ENRICHED_COLUMNS), "staging", run_id)
         store.commit(run_id, "staging", {})
     rows = attach_author_codes(store.staged(run_id, RUN_ROW_SCHEMA), settings).select(*SENT_COLUMNS)

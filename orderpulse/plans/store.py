@@ -8,12 +8,14 @@ Layout under one root folder (a shared, cluster-visible path):
   reads the same data and lineage is cut
 * ``batches/<batch>/``     rows of several runs that were computed together
 * ``replies/run_id=<id>/`` the mail service's answers, a partition per attempt
+* ``compacted/``           the sent log without repeated rows, as of its last compaction
 * ``commits/``             one row per finished step (run_id, step, group_id, n_rows)
 
 A step is finished only when its commit row exists.  Readers take only
 committed partitions, so an attempt that stopped half way is invisible and
 the next attempt with the same run id simply overwrites its partition.  The
-sent log a run compares with is the base table plus every committed append.
+sent log a run compares with is the base table plus every committed append;
+after a compaction, the compacted table takes the place of all that it took in.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from orderpulse.plans.versioned import VersionedTable
 from orderpulse.sources.tables import SCHEMAS, SENT_COLUMNS, read_or_empty
 
 COMMIT_SCHEMA = StructType(
@@ -38,6 +41,7 @@ COMMIT_SCHEMA = StructType(
         StructField("committed_at", TimestampNTZType()),
     ]
 )
+COMPACTED_SCHEMA = StructType(SCHEMAS["notification_logs"].fields + [StructField("n_copies", LongType())])
 SENT_APPEND_SCHEMA = StructType(SCHEMAS["notification_logs"].fields + [StructField("run_id", StringType())])
 OUTBOX_SCHEMA = StructType(
     [
@@ -149,6 +153,37 @@ class AlertStore:
         rows = read_or_empty(self.spark, self.path("staging"), StructType(schema.fields + [StructField("run_id", StringType())]))
         return rows.filter(F.col("run_id") == run_id).drop("run_id")
 
+    # -- compaction ------------------------------------------------------------------
+    @property
+    def compacted(self) -> VersionedTable:
+        """Distinct sent-log rows with ``n_copies``; empty before the first compaction."""
+        return VersionedTable(self.spark, self.path("compacted"), COMPACTED_SCHEMA)
+
+    def _sent_parts(self) -> tuple[DataFrame, DataFrame]:
+        """The sent log's compacted rows (or the base table) with ``n_copies``, and the runs appended since."""
+        table = self.compacted
+        last = table.versions().orderBy(F.col("version").desc()).limit(1).collect()
+        new = self.appended()
+        if not last:
+            return self.base_sent.select(*SENT_COLUMNS, F.lit(1).cast("long").alias("n_copies")), new
+        return table.read(last[0]["version"]), new.join(self._committed_ids(f"compacted {last[0]['batch_id']}"), "run_id", "left_anti")
+
+    def compact_sent_log(self) -> DataFrame:
+        """Replace the sent log by its distinct rows, each with the number of its copies.
+
+        Runs committed meanwhile stay as they are.  Readers see the log before or after, never in between.
+        """
+        compaction = uuid.uuid4().hex
+        run_ids = [r["run_id"] for r in self._committed_ids("sent").collect()]
+        old, new = self._sent_parts()
+        new = new.filter(F.col("run_id").isin(run_ids)).select(*SENT_COLUMNS, F.lit(1).cast("long").alias("n_copies"))
+        rows = old.unionByName(new).groupBy(*SENT_COLUMNS).agg(F.sum("n_copies").alias("n_copies"))
+        if run_ids:
+            self.commit_runs(f"compacted {compaction}", run_ids)
+        self.compacted.replace(rows, compaction)
+        return self.compacted.read()
+
     def sent_log(self) -> DataFrame:
-        """Base sent log plus every committed append: what the next run compares with."""
-        return self.base_sent.unionByName(self.appended().drop("run_id"))
+        """All rows sent so far, from the base table and committed runs: what the next run compares with."""
+        old, new = self._sent_parts()
+        return old.select(*SENT_COLUMNS).unionByName(new.select(*SENT_COLUMNS))

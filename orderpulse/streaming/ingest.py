@@ -10,6 +10,8 @@ present and appends nothing, which makes the sink idempotent.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,12 +25,14 @@ def read_log_table_with_dates(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, StructType([*SCHEMAS["order_logs"].fields, StructField("event_date", DateType())]))
 
 
-def read_log_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored log table, its six log columns only."""
-    return read_log_table_with_dates(spark, path).select(*LOG_COLUMNS)
+def read_log_table(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
+    """The stored log table, its six log columns only; with ``since``, only the folders of that day and later ones."""
+    rows = read_log_table_with_dates(spark, path)
+    return (rows if since is None else rows.filter(F.col("event_date") >= F.lit(since))).select(*LOG_COLUMNS)
 
 
-def _new_rows(batch: DataFrame, table_path: str) -> DataFrame:
+def new_log_rows(batch: DataFrame, table_path: str) -> DataFrame:
+    """Distinct rows of ``batch`` that the table does not hold yet, with their ``event_date``."""
     spark = batch.sparkSession
     rows = batch.select(*LOG_COLUMNS).distinct().withColumn("event_date", F.to_date("timestamp"))
     dates = [r["event_date"] for r in rows.select("event_date").distinct().collect()]
@@ -51,7 +55,7 @@ def append_new_log_rows(batch: DataFrame, table_path: str) -> None:
     The distinct event dates of a batch are collected to prune the stored
     table to the partitions the batch can meet (a short list: days, not rows).
     """
-    _new_rows(batch, table_path).write.mode("append").partitionBy("event_date").parquet(table_path)
+    new_log_rows(batch, table_path).write.mode("append").partitionBy("event_date").parquet(table_path)
 
 
 def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:

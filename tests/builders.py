@@ -1,5 +1,6 @@
 """Small hand-made tables for operator tests."""
 
+from dataclasses import fields
 from datetime import datetime
 
 from orderpulse.config import KIND_IDS, SPECIAL_BRANCH, STATUS_IDS, WATCHED_DIVISIONS
@@ -45,3 +46,10 @@ def tables(spark, logs, orders=("o1",), receipts=(), products=(), sent=(), users
         users=frame(spark, "users", users if users is not None else [(USER, "Ann Lee"), (USER2, "Bob Roe")]),
         products=frame(spark, "products", list(products)),
     )
+
+
+def written(t, folder):
+    """The tables as files in ``folder``, as jobs read them."""
+    for f in fields(t):
+        getattr(t, f.name).coalesce(1).write.parquet(f"{folder}/{f.name}.parquet")
+    return str(folder)

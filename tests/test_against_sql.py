@@ -14,7 +14,10 @@ SQL = oracle_queries()
 
 
 def bag(rows):
-    return collections.Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+    def plain(v):
+        return float(f"{v:.12g}") if isinstance(v, float) else tuple(v) if isinstance(v, list) else v
+
+    return collections.Counter(tuple(map(plain, r)) for r in rows)
 
 
 @pytest.fixture(scope="module")
