@@ -43,6 +43,9 @@ def start_touched_orders(spark: SparkSession, source_dir: str, store: AlertStore
     """Start the stream that stores new log rows and the orders they touch (runs to the end of the input)."""
 
     values = stored_latest_values(store)
+    stored = read_log_table(spark, log_table)
+    if not values.table.version and not stored.isEmpty():
+        values.merge(stored, "rows stored before")  # of a log table that is older than its latest values
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # merged first: rows already in the log table are not new when the batch is repeated
