@@ -20,6 +20,7 @@ from orderpulse.functions.text import recipient_address as address_expr
 from orderpulse.operators import audit, history, latest, orders, overview, quality, reports, sent
 from orderpulse.plans import backfill, delivery, hourly
 from orderpulse.plans.alert_plan import AlertPlan
+from orderpulse.plans.day_store import LogStores
 from orderpulse.plans.latest_values import LatestValues
 from orderpulse.plans.run import returned_rows, run_once, run_with_restart
 from orderpulse.plans.store import AlertStore, new_state_root
@@ -149,13 +150,33 @@ def order_overview(spark: SparkSession, base_dir: str, settings: AlertSettings =
     return overview.order_overview(read_tables(spark, base_dir), settings)
 
 
+def _by_period(spark: SparkSession, report: DataFrame, period: str, name: str, state_root: str | None) -> DataFrame:
+    """Write a report by ``period``, replacing the periods it has anew, and return all that are stored."""
+    path = f"{state_root or new_state_root(spark, name)}/{name}"
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(period).parquet(path)
+    return read_or_empty(spark, path, report.schema).select(report.columns)
+
+
 def order_progress_report(spark: SparkSession, base_dir: str, settings: AlertSettings = DEFAULT_SETTINGS,
                           state_root: str | None = None) -> DataFrame:
-    """Write the report by month, replacing the months it has anew, and return all stored months."""
-    path = f"{state_root or new_state_root(spark, 'progress')}/months"
+    """Progress of orders, stored by month."""
     report = overview.order_progress_report(read_tables(spark, base_dir), settings)
-    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
-    return read_or_empty(spark, path, report.schema).select(report.columns)
+    return _by_period(spark, report, "month", "progress", state_root)
+
+
+def order_backlog_daily(spark: SparkSession, base_dir: str, first_day: date = date(2026, 10, 1), last_day: date = date(2026, 12, 31),
+                        settings: AlertSettings = DEFAULT_SETTINGS, state_root: str | None = None) -> DataFrame:
+    """Orders per status at the end of every day, stored by day."""
+    report = overview.order_backlog_daily(read_tables(spark, base_dir), settings, first_day, last_day)
+    return _by_period(spark, report, "day", "backlog", state_root)
+
+
+def log_store_load(spark: SparkSession, base_dir: str, delivery: str = "first", state_root: str | None = None) -> DataFrame:
+    """Load both logs of ``base_dir`` as one delivery into the stores by day, and describe the days they hold."""
+    t = read_tables(spark, base_dir)
+    stores = LogStores(spark, state_root or new_state_root(spark, "logs"))
+    stores.load(t.order_logs, t.notification_logs, delivery)
+    return stores.days()
 
 
 def receipt_current_state(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.plans import jobs
 from orderpulse.plans.alert_plan import AlertPlan
+from orderpulse.plans.day_store import LogStores
 from orderpulse.plans.latest_values import LatestValues
 from orderpulse.plans.run import run_once
 from orderpulse.plans.store import AlertStore
@@ -103,6 +104,21 @@ def test_compaction_changes_no_run(spark, state_root):
 
 def test_reruns_replace_what_they_stored(spark, data_dir, state_root):
     base = f"{data_dir}/sf0.001"
-    for job in (jobs.order_progress_report, jobs.log_quarantine):
+    for job in (jobs.order_progress_report, jobs.order_backlog_daily, jobs.log_store_load, jobs.log_quarantine):
         first = rows_of(job(spark, base, state_root=state_root))
         assert first and rows_of(job(spark, base, state_root=state_root)) == first
+
+
+def test_runs_read_both_logs_from_the_stores(spark, data_dir, state_root):
+    t = read_tables(spark, f"{data_dir}/sf0.01")
+    stores = LogStores(spark, state_root)
+    odd = F.xxhash64("order_id") % 2 == 0
+    for delivery, part in (("b", odd), ("a", ~odd | F.col("order_id").isNull()), ("b", odd)):
+        stores.load(t.order_logs.filter(part), t.notification_logs.filter(part), delivery)
+    assert rows_of(stores.order_logs.read().drop("day")) == rows_of(t.order_logs)
+    frame(spark, "order_logs", kinds_log()).withColumn("day", F.to_date("timestamp")).withColumn("delivery", F.lit("stopped")).write.mode(
+        "append").partitionBy("delivery", "day").parquet(f"{state_root}/order_logs/rows")
+    today = AlertPlan(stores.tables(t, AS_OF.date()), AS_OF, latest_values=stores.latest_values)
+    assert rows_of(today.unsent) == rows_of(AlertPlan(t, AS_OF).unsent)
+    plan = today.t.order_logs._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
