@@ -24,6 +24,11 @@ from orderpulse.llm.tokens import text_encoder
 #: Underfull sequences that one task packs in a later round.
 SHARE = 50_000
 
+#: Texts that are encoded at a time, and pieces that a task holds before it packs them.
+TEXTS, PIECES = 1_000, 500_000
+#: Characters of distinct pieces of text that the encoder remembers, beside what earlier work left in the process.
+MEMORY = 7_000_000
+
 SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, closed boolean"
 COLUMNS = [c.split()[0] for c in SCHEMA.split(", ")]
 
@@ -88,20 +93,32 @@ def pack_documents(
     end = int(end_id).to_bytes(4, "little")
 
     def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pieces = text_encoder(tokenizer), []
+        encoder, pieces, held, packed = text_encoder(tokenizer, MEMORY), [], 0, 0
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.ids(batch.column(1).to_pylist())):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    pieces.append((doc_id or 0, piece, at // 4, len(part) // 4, crc32(part), doc_id is None))
-        if not pieces:
-            return
-        names = ["doc_id", "piece", "start", "length", "ids_crc32", "no_id"]
-        columns = dict(zip(names, np.array(pieces, np.int64).T))
+            for first in range(0, batch.num_rows, TEXTS):
+                ids_of, texts = batch.slice(first, TEXTS).columns
+                new = []
+                for doc_id, ids in zip(ids_of.to_pylist(), encoder.ids(texts.to_pylist())):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at : at + 4 * capacity]
+                        new.append((doc_id or 0, piece, at // 4, len(part) // 4, crc32(part), doc_id is None))
+                pieces.append(np.array(new, np.int64))
+                held += len(new)
+                if held >= PIECES:
+                    packed = yield from pack_pieces(np.concatenate(pieces), packed)
+                    pieces, held = [], 0
+        if pieces:
+            yield from pack_pieces(np.concatenate(pieces), packed)
+
+    def pack_pieces(pieces: np.ndarray, packed: int) -> Iterator[pa.RecordBatch]:
+        """Pack ``pieces`` by themselves; the task has ``packed`` sequences already, and more when this returns."""
+        columns = dict(zip(["doc_id", "piece", "start", "length", "ids_crc32", "no_id"], pieces.T))
         columns["piece"], columns["no_id"] = columns["piece"].astype(np.int32), columns["no_id"].astype(bool)
-        columns["sequence_id"], columns["offset"], filled = best_fit(columns["length"], capacity)
-        yield from _emit(columns, np.array(filled), capacity, slack, 0, False)
+        bins, columns["offset"], filled = best_fit(columns["length"], capacity)
+        columns["sequence_id"] = bins + packed
+        yield from _emit(columns, np.append(np.zeros(packed, np.int64), filled), capacity, slack, 0, False)
+        return packed + len(filled)
 
     def later_round(level: int, last: bool):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,7 +36,7 @@ PLAIN = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
-#: Characters of distinct pieces that a worker process remembers, about 200 MB in all.
+#: Characters of distinct pieces that a worker process remembers; ten million take about 340 MB.
 MEMORY = 10_000_000
 
 #: Characters of text handled at once.
@@ -61,7 +61,7 @@ class TextEncoder:
     strings go to the tokenizer whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memory: int = MEMORY):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -72,7 +72,7 @@ class TextEncoder:
         probes = [" The", "the", " Été", "Straße", " international"]
         self.direct = self._merge(probes) == self._encode(probes)
         self.known: dict[str, bytes] = {"": b""}
-        self.held = 0
+        self.held, self.memory = 0, memory
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -99,7 +99,7 @@ class TextEncoder:
         self.known.update(zip(new, self._encode(new)))
 
     def _slice(self, texts: list[str | None]) -> list[bytes]:
-        if self.held > MEMORY:
+        if self.held > self.memory:
             self.known, self.held = {"": b""}, 0
         whole = {i for i, t in enumerate(texts) if t and self.special.search(t)}
         cut = [pieces(t) if t and i not in whole else [] for i, t in enumerate(texts)]
@@ -124,6 +124,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, memory: int = MEMORY) -> TextEncoder:
     """The worker process's encoder for a tokenizer file."""
-    return TextEncoder(path)
+    return TextEncoder(path, memory)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from orderpulse.llm import packing
 from orderpulse.llm.packing import pack_documents
 from orderpulse.llm.prefix_counts import counts_by_prefix, fitting_chars, prefix_token_counts
 from orderpulse.llm.shared import new_folder, open_folder
@@ -95,10 +96,14 @@ def test_empty_tables(spark):
     assert pack_documents(none, WORDS, 64, 1).count() == prefix_token_counts(none, BYTES, 5).count() == 0
 
 
-def test_packing_places_every_token_once(spark):
-    texts = [*TEXTS, *(prose(i, 1 + 7 * i % 60) for i in range(300))]
+@pytest.mark.parametrize(
+    "texts, partitions, held",
+    [([*TEXTS, *(prose(i, 1 + 7 * i % 60) for i in range(300))], 5, 500_000), (["one", "two words", None] * 1_500, 1, 700)],
+)
+def test_packing_places_every_token_once(spark, monkeypatch, texts, partitions, held):
+    monkeypatch.setattr(packing, "PIECES", held)  # short texts fill a task in several parts
     capacity = 256
-    rows = pack_documents(documents(spark, texts).repartition(5), WORDS, capacity, end_id=1).collect()
+    rows = pack_documents(documents(spark, texts).coalesce(1).repartition(partitions), WORDS, capacity, end_id=1).collect()
     by_doc, by_sequence = {}, {}
     for r in rows:
         by_doc.setdefault(r.doc_id, []).append(r)
