@@ -223,5 +223,6 @@ def find_benchmark_passages(
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = 10, text_col: str = "text") -> DataFrame:
     """The documents without any benchmark passage, columns unchanged."""
-    found = find_benchmark_passages(docs, benchmark, span, text_col=text_col)
-    return found.filter(F.size("found.spans") == 0).select(docs.columns)
+    own = docs.toDF(*[f"own_{c}" for c in docs.columns])  # a column of theirs may be called as the result is
+    found = find_benchmark_passages(own, benchmark, span, text_col=f"own_{text_col}")
+    return found.filter(F.size("found.spans") == 0).select(own.columns).toDF(*docs.columns)

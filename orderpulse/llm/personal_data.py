@@ -76,6 +76,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             free = m.start() + 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts, which may end before the words in capitals that follow them."""
+    m = IBAN.search(text)
+    while m:
+        start, end = m.span()
+        while end > start:
+            account = text[start:end].replace(" ", "")
+            if 15 <= len(account) <= 34 and passes_mod_97(account):
+                yield start, end
+                break
+            end = text.rfind(" ", start, end)
+        m = IBAN.search(text, max(end, start + 4))
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans that pass their own checks, by kind."""
     for start, end in _emails(text) if "@" in text else ():
@@ -91,10 +105,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text) if "+" in text else ():
         if 8 <= sum(map(str.isdigit, m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and passes_mod_97(account):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for kind, pattern in (("identity_number", IDENTITY_NUMBER), ("national_phone", NATIONAL_PHONE)):
         for m in pattern.finditer(text):
             yield kind, *m.span()

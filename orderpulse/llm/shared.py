@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,13 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path for a new folder below the session's shared checkpoint folder.
 
-    A session that names no such folder, as in local trials, gets a scratch one.
+    There is no other place: a folder of one machine cannot be read by executors elsewhere.
     """
-    context = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-        base = context.getCheckpointDir()
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 

@@ -136,8 +136,10 @@ def test_benchmark_passages_match_brute_force(spark, monkeypatch, block_bytes):
     for r in found.collect():
         n_hit = sum(s.end - s.start for s in r.found["spans"])
         assert (r.found["n_words"], n_hit, r.found["items"]) == hits(texts[r.doc_id], items), r.doc_id
-    kept = {r.doc_id for r in remove_contaminated(documents(spark, texts), benchmark).collect()}
-    assert kept == {i for i, t in enumerate(texts) if not hits(t, items)[1]}
+    docs = documents(spark, texts).withColumnRenamed("source", "found")
+    kept = remove_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns and {r.found for r in kept.collect()} == {"site"}
+    assert {r.doc_id for r in kept.collect()} == {i for i, t in enumerate(texts) if not hits(t, items)[1]}
 
 
 def measures(text):

@@ -118,6 +118,11 @@ def test_base_spans_match_plain_patterns(spark, data_dir):
         assert found == base_spans(text), text[:200]
 
 
+def test_accounts_end_before_words_in_capitals():
+    text = "Pay BE68 5390 0754 7034 EUR GB82 WEST 1234 5698 7654 32 NOW, not BE68 5390 0754 7035 EUR"
+    assert [text[s.start : s.end] for s in find_spans(text)] == ["BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32"]
+
+
 def test_checksums_and_context_decide(spark):
     found = [[(s.kind, text[s.start : s.end]) for s in find_spans(text)] for text in PEOPLE[4:]]
     assert found == [
