@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.config import Rule
 from orderpulse.functions.text import ts_lit
+from orderpulse.operators.history import with_next_event
 from orderpulse.operators.messages import DIGEST_RULES
 
 
@@ -135,23 +136,18 @@ def resolution_delay(order_logs: DataFrame, settled: DataFrame, rules: tuple[Rul
     for r in rules:
         g = r.group_id
         first = settled.filter(F.col(f"last_resolver_{g}") >= F.col(f"first_anchor_{g}")).select(
-            "order_id", F.col(f"first_anchor_{g}").alias("first_trigger")
+            "order_id", F.col(f"first_anchor_{g}").alias("timestamp"), F.lit(True).alias("first"), F.lit(False).alias("resolves")
         )
         resolvers = order_logs.filter(
             F.col(r.resolver_column).isin(list(r.resolver_values)) & (F.col("timestamp") >= ts_lit(as_of))
-        ).select("order_id", "timestamp")
-        part = (
-            resolvers.join(first, "order_id")
-            .filter(F.col("timestamp") >= F.col("first_trigger"))
-            .groupBy("order_id", "first_trigger")
-            .agg(F.min("timestamp").alias("first_resolution"))
-            .select(
-                F.lit(g).cast("int").alias("group_id"),
-                "order_id",
-                "first_trigger",
-                "first_resolution",
-                floor_div(micros_between(F.col("first_trigger"), F.col("first_resolution")), 1_000_000).alias("delay_seconds"),
-            )
+        ).select("order_id", "timestamp", F.lit(False).alias("first"), F.lit(True).alias("resolves"))
+        times = first.unionByName(resolvers).groupBy("order_id", "timestamp").agg(F.max("first").alias("first"), F.max("resolves").alias("resolves"))
+        part = with_next_event(times, ["order_id"], F.col("resolves"), "first_resolution").filter("first").select(
+            F.lit(g).cast("int").alias("group_id"),
+            "order_id",
+            F.col("timestamp").alias("first_trigger"),
+            "first_resolution",
+            floor_div(micros_between(F.col("timestamp"), F.col("first_resolution")), 1_000_000).alias("delay_seconds"),
         )
         out = part if out is None else out.unionByName(part)
     return out
