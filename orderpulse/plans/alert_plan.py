@@ -165,15 +165,17 @@ class AlertPlan:
         """Distinct candidates of all rules; rule-3 rows carry their latest receipt or are dropped.
 
         The receipts join is a left join keyed by (order, rule) so the
-        unsettled triggers are read once for all rules.
+        unsettled triggers are read once for all rules.  Repeats go before it:
+        an order's distinct alerts and distinct receipts pair up only once, and
+        Spark can still split a busy order's partition in the join.
         """
         rule = self._receipt_rule()
         receipts = self._trigger_receipts.select(
             "order_id", F.lit(rule.group_id).cast("int").alias("group_id"), "receipt_id", "receipt", F.lit(True).alias("_has_receipt")
         )
-        joined = self.all_alerts.join(receipts, ["order_id", "group_id"], "left")
+        joined = self.all_alerts.distinct().join(receipts, ["order_id", "group_id"], "left")
         keep = (F.col("group_id") != rule.group_id) | F.col("_has_receipt").isNotNull()
-        return joined.filter(keep).select(*rules.CANDIDATE_COLUMNS).distinct()
+        return joined.filter(keep).select(*rules.CANDIDATE_COLUMNS)
 
     @cached_property
     def alerts_per_event(self) -> DataFrame:
