@@ -6,23 +6,25 @@ so it agrees between two texts about as often as both the shingles and their
 order do.  Texts that share a sketch are candidates; aligning their shingles
 within a band decides.  Linked texts form classes, however long the chain.
 
-Exact copies meet by a hash of their words first and go on as one text.  Within a
-sketch's group each text is first compared with a few leaders, which joins most
-copies at little cost.  The texts of groups that still fall into several classes
-then meet by their rarest shingles: two texts that are similar enough share one of
+Exact copies meet by a hash of their words first and go on as one text.  A few
+sketches are then compared one after the other: each text of a sketch's group meets
+one leader, and classes merge before the next, so that a text in a large cluster is
+compared about once.  The texts of groups that still fall into several classes
+meet by their rarest shingles: two texts that are similar enough share one of
 these, so no pair of them is missed, while what a whole group has in common, such
 as a template, brings no pairs together.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.llm.contamination import MULTIPLIER, NONE, _mixed, run_hashes, word_hashes
@@ -34,8 +36,12 @@ SKETCHES, PICKED = 20, 4
 SEEDS = _mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * MULTIPLIER)
 #: How far apart aligned shingles may lie, as a share of the longer text.
 BAND = 0.3
-#: Seeds of the orders that name a group's leaders in each round, two leaders each.
-LEADER_ROUNDS = (range(1), range(1, 5))
+#: The sketches, first and number, whose groups meet their leader in each round.
+LEADER_ROUNDS = ((0, 1), (1, 3), (4, 6))
+#: Draws of leaders, in each round, among the texts that share a rare shingle.
+RARE_DRAWS = (range(8), range(8, 40))
+#: Width of a band of lengths, as a factor.
+LENGTHS = 1.04
 #: Rows in one file of ids and hashes, and pairs that one task aligns.
 ROWS, PAIRS = 500_000, 1_000
 #: Rows that Python holds at a time.
@@ -123,15 +129,17 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _mixed_groups(members: DataFrame, seeds: Iterable[int], files: int | None = None) -> DataFrame:
-    """The ``members`` of sketches whose texts are in several classes so far, each with its group's ``leaders``.
+def _mixed_groups(members: DataFrame, draws: Iterable[int] = range(1)) -> DataFrame:
+    """The ``members`` (``shared, id, n, label, place``) of groups that share something but are in several classes so far.
 
-    Every seed orders a group's classes anew and gives two leaders, the first and the last.
+    Each comes with its group's leaders, one a row, as ``other``.  Each draw takes one among
+    all texts of a group, so most likely from its largest class.
     """
-    orders = [F.struct(F.xxhash64("label", F.lit(s)).alias("rank"), F.xxhash64("id", F.lit(s)).alias("own"), "id", "n", "label") for s in seeds]
-    leaders = F.array(*(end(order) for order in orders for end in (F.min, F.max)))
-    groups = members.groupBy("sketch").agg(leaders.alias("leaders")).filter("leaders[0].label <> leaders[1].label")
-    return stored(members.select("sketch", "id", "n", "label").join(groups, "sketch"), "groups", files)
+    orders = [F.struct(F.xxhash64("id", "shared", F.lit(i)).alias("rank"), "id", "n", "label", "place") for i in draws]
+    drawn = F.array(*map(F.min, orders)).alias("drawn")
+    groups = members.groupBy("shared").agg(drawn, F.min("label").alias("least"), F.max("label").alias("most"))
+    groups = groups.filter("least <> most").select("shared", F.explode("drawn").alias("other"))
+    return members.select("shared", "id", "n", "label", "place").join(groups, "shared")
 
 
 def _pairs(met: DataFrame, tested: DataFrame | None) -> DataFrame:
@@ -146,18 +154,18 @@ def _pairs(met: DataFrame, tested: DataFrame | None) -> DataFrame:
     return pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
 
 
-def _met_leaders(groups: DataFrame, similarity: float) -> DataFrame:
-    """Members of groups, each with a leader of another class and a fitting length as ``other``."""
-    met = groups.select("id", "n", "label", F.explode("leaders").alias("other"))
-    return met.filter((F.col("label") != F.col("other.label")) & (F.least("n", "other.n") >= similarity * F.greatest("n", "other.n") - 1e-6))
+def _similar_enough(met: DataFrame, similarity: float) -> DataFrame:
+    """Rows whose text and ``other`` are of two classes and have enough shingles left from their ``place`` on."""
+    left = F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place"))
+    enough = left >= similarity / (1 + similarity) * (F.col("n") + F.col("other.n")) - 1e-6
+    return met.filter((F.col("label") != F.col("other.label")) & enough)
 
 
-def _met_by_rare_shingles(texts: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
-    """``texts`` (``id, n, label``), each with every text of another class that may be similar enough as ``other``.
+def _rare_shingles(texts: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of ``texts`` (``id, n, label``) as ``shared``, with their ``place`` in the text's order.
 
     Two texts sorted by one order of all shingles, the rarest first, have their first
     common shingle near the start of both, or too few are left to reach the similarity.
-    The shorter text needs fewer places for this than the longer one.
     """
 
     def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,21 +179,32 @@ def _met_by_rare_shingles(texts: DataFrame, runs: DataFrame, similarity: float)
     ordered = held.join(common, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n_texts", "shingle"))).alias("common"))
     # shingles that no other text has come first and need no rows
     placed = texts.join(ordered, "id").select("id", "n", "label", F.size("common").alias("n_common"), F.posexplode("common").alias("at", "found"))
-    placed = placed.select("id", "n", "label", (F.col("n") - F.col("n_common") + F.col("at")).alias("place"), "found.shingle")
-    shared = 2 * similarity / (1 + similarity)
-    placed = placed.filter(F.col("place") <= F.col("n") * (1 - similarity) + 1e-6)
-    placed = stored(placed.withColumn("early", F.col("place") <= F.col("n") * (1 - shared) + 1e-6), "rare-shingles")
-
-    classes = placed.groupBy("shingle", "label").agg(F.max("early").alias("early"))
-    mixed = classes.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least <> most")
-    classes = classes.join(mixed.select("shingle"), "shingle")
-    met = classes.filter("early").select("shingle", "label").join(classes.select("shingle", F.col("label").alias("other_label")), "shingle")
-    short = placed.filter("early").select("shingle", "label", "id", "n", "place")
-    long = placed.select("shingle", F.col("label").alias("other_label"), F.struct("id", "n", "label", "place").alias("other"))
-    met = met.filter("label <> other_label").join(short, ["shingle", "label"]).join(long, ["shingle", "other_label"])
-    left = F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place"))
-    fits = (F.col("n") <= F.col("other.n")) & (F.col("n") >= similarity * F.col("other.n") - 1e-6)
-    return met.filter(fits & (left >= shared / 2 * (F.col("n") + F.col("other.n")) - 1e-6))
+    placed = placed.select("id", "n", "label", (F.col("n") - F.col("n_common") + F.col("at")).alias("place"), F.col("found.shingle").alias("shared"))
+    return stored(placed.filter(F.col("place") <= F.col("n") * (1 - similarity) + 1e-6), "rare-shingles")
+
+
+def _met_by_rare_shingles(placed: DataFrame, similarity: float) -> DataFrame:
+    """Texts of ``placed`` with every text of another class that may be similar enough as ``other``.
+
+    How near to its start a text must hold the first common shingle depends on the
+    other's length, so the shorter and the longer text meet by shingle and bands of lengths.
+    """
+    share = similarity / (1 + similarity)
+    bands = math.ceil(-math.log(similarity) / math.log(LENGTHS)) + 1
+    banded = placed.withColumn("own", F.floor(F.log("n") / math.log(LENGTHS) + 1e-9))
+    banded = banded.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(bands))))
+
+    def within(least_other: Column) -> Column:
+        return F.col("n") - F.col("place") >= share * (F.col("n") + least_other) - 1e-3
+
+    key = ["shared", "band", "gap"]
+    short = banded.filter(within(F.greatest(F.col("n"), F.pow(F.lit(LENGTHS), F.col("own") + F.col("gap"))))).withColumn("band", F.col("own"))
+    long = banded.withColumn("band", F.col("own") - F.col("gap"))
+    long = long.filter(within(F.greatest(similarity * F.col("n"), F.pow(F.lit(LENGTHS), "band"))))
+    long = long.select(*key, F.col("label").alias("other_label"), F.struct("id", "n", "label", "place").alias("other"))
+    met = short.select(*key, "label").distinct().join(long.select(*key, "other_label").distinct(), key).filter("label <> other_label")
+    met = met.join(short.select(*key, "label", "id", "n", "place"), [*key, "label"]).join(long, [*key, "other_label"])
+    return _similar_enough(met.filter("n <= other.n"), similarity)
 
 
 def _renamed(table: DataFrame, column: str, classes: DataFrame) -> DataFrame:
@@ -221,7 +240,6 @@ def near_duplicate_classes(
     signed = stored(rows.mapInArrow(sign, "id long, digest binary, n long, sketches array<long>"), "signatures")
     texts = signed.filter("id is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketches").alias("sketches"))
     texts = stored(texts, "texts")
-    members = texts.select("id", "n", F.col("id").alias("label"), F.explode("sketches").alias("sketch"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -254,24 +272,36 @@ def near_duplicate_classes(
             return merged if labels is None else labels
         return stored(_renamed(labels, "class_id", merged).union(merged.join(labels, "id", "left_anti")), "labels")
 
-    tested = labels = files = None
-    for seeds in LEADER_ROUNDS:
-        members = _mixed_groups(members, seeds, files)
-        files = 1 + 8 * members.count() // ROWS
-        pairs = stored(_pairs(_met_leaders(members, similarity), tested), "pairs", files)
+    def renamed(found: DataFrame) -> DataFrame:
+        return found if labels is None else _renamed(found, "label", labels)
+
+    def sketched(first: int, count: int) -> DataFrame:
+        """Texts by the sketches they share, with their classes so far."""
+        return renamed(texts.select("id", "n", F.col("id").alias("label"), F.lit(0).alias("place"), F.explode(F.slice("sketches", first + 1, count)).alias("shared")))
+
+    tested = labels = None
+
+    def compare(met: DataFrame, runs: DataFrame | None = None) -> None:
+        """Align the texts that met, unless done before, and merge their classes."""
+        nonlocal tested, labels
+        pairs = stored(_pairs(met, tested), "pairs")
         if n_pairs := pairs.count():
-            checked = compared(pairs, n_pairs, shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
-            merged = merged_classes(checked)
-            labels = with_merged(labels, merged)
-            members = members if merged is None else _renamed(members, "label", merged)
+            if runs is None:
+                runs = shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+            checked = compared(pairs, n_pairs, runs)
+            labels = with_merged(labels, merged_classes(checked))
             now = checked.select("a", "b")
             tested = now if tested is None else tested.union(now)
-    mixed = stored(_mixed_groups(members, range(1), files).select("id", "n", "label").distinct(), "mixed", files)
+
+    for first, count in LEADER_ROUNDS:
+        compare(_similar_enough(_mixed_groups(sketched(first, count)), similarity))
+    mixed = stored(_mixed_groups(sketched(0, SKETCHES)).select("id", "n", "label").distinct(), "mixed")
     if not mixed.isEmpty():
         runs = shingles_of(mixed)
-        pairs = stored(_pairs(_met_by_rare_shingles(mixed, runs, similarity), tested), "pairs")
-        if n_pairs := pairs.count():
-            labels = with_merged(labels, merged_classes(compared(pairs, n_pairs, runs)))
+        placed = _rare_shingles(mixed, runs, similarity)
+        for draws in RARE_DRAWS:
+            compare(_similar_enough(_mixed_groups(renamed(placed), draws), similarity), runs)
+        compare(_met_by_rare_shingles(renamed(placed), similarity), runs)
     first = texts.select("digest", F.col("id").alias("text_id"))
     out = signed.filter("id is not null").select("id", "digest").join(first, "digest")
     if labels is None:
