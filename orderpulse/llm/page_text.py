@@ -35,10 +35,24 @@ LEFT_OUT_PART = re.compile(rf"(?:^|[\s_-]){NAMES}(?=$|[\s_-])", re.IGNORECASE)
 TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 SECTIONS = frozenset("body main article section div td".split())
 CONTENT = frozenset("main article".split())
+#: Elements whose content does not end a paragraph around them.
+HOLDERS = frozenset("ul ol menu dl table li dt dd th button object".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike"
     " strong sub sup time tt u var wbr".split()
 )
+#: Elements whose end tag may be left out: what opens next ends them, up to the element that holds them.
+ENDED_BY = {
+    "li": (frozenset({"li"}), frozenset({"ul", "ol", "menu"})),
+    **dict.fromkeys(("dt", "dd"), (frozenset({"dt", "dd"}), frozenset({"dl"}))),
+    **dict.fromkeys(("td", "th"), (frozenset({"td", "th"}), frozenset({"table"}))),
+    "tr": (frozenset({"tr"}), frozenset({"table"})),
+}
+#: Elements that end an open paragraph.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr"
+    " main menu nav ol p pre search section table ul li dt dd td th tr".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -77,6 +91,25 @@ class PageBlocks(HTMLParser):
             self.tags = 1
         self.parts = []
 
+    def _end_implied(self, tag: str) -> None:
+        """End the paragraph, item, row or cell that an opening ``tag`` ends without an end tag."""
+        if tag in ENDS_PARAGRAPH:
+            self._end_last(frozenset({"p"}), SECTIONS | HOLDERS)
+        if tag in ENDED_BY:
+            self._end_last(*ENDED_BY[tag])
+
+    def _end_last(self, ended: frozenset[str], holders: frozenset[str]) -> None:
+        if not any(self.depth[tag] for tag in ended):
+            return
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] in ended:
+                for tag, _, _ in self.open[at:]:
+                    self.depth[tag] -= 1
+                del self.open[at:]
+                return
+            if self.open[at][0] in holders:
+                return
+
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag == "br":
@@ -84,6 +117,7 @@ class PageBlocks(HTMLParser):
             return
         if tag not in INLINE:
             self._end_block()
+            self._end_implied(tag)
         if tag in VOID:
             return
         section, out = self._section(), bool(self.open) and self.open[-1][1]

@@ -68,6 +68,17 @@ def test_titles_in_ids_do_not_drop_sections():
     assert main_text(f"<div>{body.replace('search-result', 'x')}</div><section id=comments>No.</section>") == f"{prose(1, 60)} Work Found."
 
 
+def test_elements_end_without_end_tags():
+    one, two = prose(1, 60), prose(2, 60)
+    assert main_text(f"<article><p>{one}<p class=ad>Buy boots.<p>{two}</article>") == f"{one} {two}"
+    items = f"<ul><li>{one}<li class=share>Share<ul><li>Mail<li>Chat</ul><li>{two}</ul>"
+    assert main_text(f"<article>{items}</article>") == f"{one} {two}"
+    cells = f"<table><tr><td>{one}<td class=ad>Boots<tr class=ad><td>More boots<tr><td>{two}</table>"
+    assert main_text(f"<article>{cells}</article>") == f"{one} {two}"
+    terms = f"<dl><dt>Rain<dd>{one}<dt class=ad>Boots<dd>{two}</dl>"
+    assert main_text(f"<article>{terms}</article>") == f"Rain {one} {two}"
+
+
 def luhn(digits):
     values = [int(d) for d in reversed(digits)]
     return sum(v if i % 2 == 0 else sum(divmod(2 * v, 10)) for i, v in enumerate(values)) % 10 == 0
