@@ -31,6 +31,13 @@ NAMES = (
 )
 LEFT_OUT_NAME = re.compile(NAMES, re.IGNORECASE)
 LEFT_OUT_PART = re.compile(rf"(?:^|[\s_-]){NAMES}(?=$|[\s_-])", re.IGNORECASE)
+#: Names of the small parts that stand inside articles too.
+LEFT_OUT_INSIDE = re.compile(
+    r"(?:comments?|cookies?|ads?|advert|newsletter|share|social)[_-](?:list|area|section|thread|form|notice|banner|slot|unit|box|buttons|links)",
+    re.IGNORECASE,
+)
+#: Names that say what a wrapper of the whole page has, not what it is.
+LAYOUT_NAME = re.compile(r"(?:has|with|no|without|fixed|sticky)[_-]\S+", re.IGNORECASE)
 #: Elements whose ids are made from titles.
 TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 SECTIONS = frozenset("body main article section div td".split())
@@ -59,11 +66,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 def _named_out(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
     """Whether class, id or role mark an element as no part of the article."""
     given = {k: v for k, v in attrs if v}
-    names = f"{given.get('class', '')} {given.get('role', '')}"
+    names = " ".join(n for n in f"{given.get('class', '')} {given.get('role', '')}".split() if not LAYOUT_NAME.fullmatch(n))
     own_id = given.get("id", "")
     if in_article and tag != "article":
         whole = names.split() + ([] if tag in TITLED else [own_id])
-        return any(LEFT_OUT_NAME.fullmatch(name) and name.lower() != "header" for name in whole)
+        return any(LEFT_OUT_INSIDE.fullmatch(name) or LEFT_OUT_NAME.fullmatch(name) and name.lower() != "header" for name in whole)
     if tag in TITLED:  # an id like "side-effects" is a title, one like "comments" a part of the page
         return bool(LEFT_OUT_PART.search(names)) or tag == "section" and bool(LEFT_OUT_NAME.fullmatch(own_id))
     return bool(LEFT_OUT_PART.search(f"{names} {own_id}"))

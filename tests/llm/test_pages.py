@@ -79,6 +79,14 @@ def test_elements_end_without_end_tags():
     assert main_text(f"<article>{terms}</article>") == f"Rain {one} {two}"
 
 
+def test_names_of_layouts_and_of_small_parts():
+    text = prose(1, 60)
+    for name in ("has-sidebar", "page with-sidebar", "fixed-header"):
+        assert main_text(f"<body><div class='{name}'><article><p>{text}</p></article></div></body>") == text
+    for name in ("comment-list", "comments-area", "cookie-notice", "ad-slot"):
+        assert main_text(f"<article><p>{text}</p><div class='{name}'>{prose(2, 30)}</div></article>") == text
+
+
 def luhn(digits):
     values = [int(d) for d in reversed(digits)]
     return sum(v if i % 2 == 0 else sum(divmod(2 * v, 10)) for i, v in enumerate(values)) % 10 == 0
