@@ -47,3 +47,24 @@ def order_status_history(order_logs: DataFrame, status_kind: str) -> DataFrame:
     )
     ends = times.select("order_id", "time_no", F.col("timestamp").alias("valid_to"))
     return periods.join(ends, ["order_id", "time_no"], "left").select("order_id", "status_id", "valid_from", "valid_to")
+
+
+def status_changes_by_day(order_logs: DataFrame, status_kind: str) -> DataFrame:
+    """Statuses that an order ends a day with but not the day before (``change`` 1), and the reverse (-1).
+
+    Returns ``order_id, day, status_id, change``.  Only the last time of every status on a
+    day counts, so the log is cut down to these before an order's days meet in one task.
+    """
+    rows = order_logs.filter((F.col("status_type") == F.lit(status_kind)) & F.col("timestamp").isNotNull() & F.col("order_id").isNotNull())
+    last = rows.groupBy("order_id", F.to_date("timestamp").alias("day"), "status_id").agg(F.max("timestamp").alias("at"))
+    newest = F.max("at").over(Window.partitionBy("order_id", "day"))
+    ends = last.repartition("order_id").withColumn("newest", newest).filter("at = newest")
+    # in structs, as lists leave out a NULL status
+    days = ends.groupBy("order_id", "day").agg(F.collect_list(F.struct("status_id")).alias("held"))
+    before = F.lag("held").over(Window.partitionBy("order_id").orderBy("day"))
+    days = days.withColumn("before", F.coalesce(before, F.array()))
+
+    def changed(these: str, those: str, change: int) -> Column:
+        return F.transform(F.array_except(these, those), lambda s: F.struct(s.status_id.alias("status_id"), F.lit(change).alias("change")))
+
+    return days.select("order_id", "day", F.inline(F.concat(changed("held", "before", 1), changed("before", "held", -1))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.config import AlertSettings, KIND_IDS
 from orderpulse.functions.text import order_label
-from orderpulse.operators.history import order_status_history
+from orderpulse.operators.history import status_changes_by_day
 from orderpulse.operators.latest import latest_attribute_values
 from orderpulse.operators.medians import exact_medians
 from orderpulse.operators.orders import OPEN_STATUS
@@ -95,26 +95,24 @@ def order_progress_report(t: Tables, settings: AlertSettings) -> DataFrame:
 def order_backlog_daily(t: Tables, settings: AlertSettings, first_day: date, last_day: date) -> DataFrame:
     """Per day, branch and status: orders that end the day in the status, and how many entered and left it.
 
-    Only changes are counted: a period enters its status on its first day and leaves it on
-    the day it ends.  Both on one day cancel out, also between two periods.  Adding up the
-    changes gives the orders of every day, those without log rows too.
+    Only changes from one day's end to the next are counted.  Adding them up gives the
+    orders of a day, which hold until the day of the next change.
     """
-    periods = order_status_history(t.order_logs, settings.status_kind)
-    edges = F.explode(F.array(
-        F.struct(F.to_date("valid_from").alias("day"), F.lit(1).alias("change")), F.struct(F.to_date("valid_to").alias("day"), F.lit(-1).alias("change"))
-    )).alias("edge")
-    changes = periods.select("order_id", "status_id", edges).filter("edge.day is not null")
-    changes = changes.groupBy("order_id", "status_id", F.col("edge.day").alias("day")).agg(F.sum("edge.change").alias("change")).filter("change <> 0")
+    changes = status_changes_by_day(t.order_logs, settings.status_kind).filter(F.col("day") <= F.lit(last_day))
     places = _order_docs(t).select("order_id", "branch_id").distinct()
-    per_branch = changes.join(places, "order_id", "left").filter(F.col("day") <= F.lit(last_day)).groupBy("branch_id", "status_id", "day").agg(
-        F.count_if(F.col("change") > 0).alias("n_entered"), F.count_if(F.col("change") < 0).alias("n_left")
+    per_branch = changes.join(places, "order_id", "left").groupBy("branch_id", "status_id", F.col("day").alias("changed")).agg(
+        F.count_if(F.col("change") > 0).alias("entered"), F.count_if(F.col("change") < 0).alias("left")
     )
-    # one row for every day of the report adds nothing but makes the day appear
-    calendar = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")
-    quiet = per_branch.select("branch_id", "status_id").distinct().select("*", calendar, F.lit(0).cast("long").alias("n_entered"), F.lit(0).cast("long").alias("n_left"))
-    daily = per_branch.unionByName(quiet).groupBy("branch_id", "status_id", "day").agg(F.sum("n_entered").alias("n_entered"), F.sum("n_left").alias("n_left"))
-    so_far = Window.partitionBy("branch_id", "status_id").orderBy("day")
-    daily = daily.withColumn("n_orders", F.sum(F.col("n_entered") - F.col("n_left")).over(so_far)).filter(F.col("day") >= F.lit(first_day))
+    in_order = Window.partitionBy("branch_id", "status_id").orderBy("changed")
+    spans = per_branch.select(
+        "*",
+        F.sum(F.col("entered") - F.col("left")).over(in_order).alias("n_orders"),
+        F.greatest("changed", F.lit(first_day)).alias("since"),
+        F.coalesce(F.date_sub(F.lead("changed").over(in_order), 1), F.lit(last_day)).alias("until"),
+    ).filter("since <= until")
+    daily = spans.withColumn("day", F.explode(F.sequence("since", "until")))
+    for name in ("entered", "left"):
+        daily = daily.withColumn(f"n_{name}", F.when(F.col("day") == F.col("changed"), F.col(name)).otherwise(0))
     names = t.branches.select("branch_id", F.col("name").alias("branch_name"))
     out = daily.filter("n_orders + n_entered + n_left > 0").join(names, "branch_id", "left")
     return out.select("day", "branch_id", "branch_name", "status_id", "n_orders", "n_entered", "n_left")

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -10,7 +10,7 @@ from orderpulse.config import DEFAULT_SETTINGS, LABEL_DELIVERED, LABEL_DENIED, L
 from orderpulse.operators.audit import alert_effect, sent_log_audit
 from orderpulse.operators.history import order_status_history, with_next_event
 from orderpulse.operators.medians import exact_medians
-from orderpulse.operators.overview import order_progress_report
+from orderpulse.operators.overview import order_backlog_daily, order_progress_report
 from tests.builders import BRANCH, S, USER, attr_row, status_row, tables, ts
 
 
@@ -110,3 +110,28 @@ def test_progress_counts_from_the_first_row_of_any_kind(spark):
     t = tables(spark, log + log, orders=("o1",))
     got = {tuple(r)[1:] for r in order_progress_report(t, DEFAULT_SETTINGS).collect()}
     assert got == {(BRANCH, "Main", S["created"], 1, 2.0, 2.0), (None, None, S["created"], 1, 0.0, 0.0)}
+
+
+def test_backlog_equals_a_loop_and_shuffles_little(spark):
+    log = busy_log(5)
+    docs = [("e-busy", "OR-1", ts(1), BRANCH, USER), ("e-busy", "OR-2", ts(1), "b2", USER), ("e-o1", "OR-3", ts(1), BRANCH, USER)]
+    places = {"busy": [BRANCH, "b2"], "o1": [BRANCH], "o2": [None]}
+    first, last = date(2026, 12, 4), date(2026, 12, 14)
+
+    def held(day):
+        found = set()
+        for order, branches in places.items():
+            times = [r[0] for r in log if r[0] and r[2] == order and r[0].date() <= day]
+            found |= {(order, b, r[3]) for r in log if times and r[2] == order and r[0] == max(times) for b in branches}
+        return found
+
+    expected = set()
+    for day in (first + timedelta(i) for i in range((last - first).days + 1)):
+        now, before = held(day), held(day - timedelta(1))
+        for branch, status in {k[1:] for k in now | before}:
+            counts = [sum(k[1:] == (branch, status) for k in keys) for keys in (now, now - before, before - now)]
+            expected.add((day, branch, "Main" if branch == BRANCH else None, status, *counts))
+    report = order_backlog_daily(tables(spark, log, orders=("busy", "o1"), docs=docs), DEFAULT_SETTINGS, first, last)
+    assert report._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 12
+    got = report.collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
