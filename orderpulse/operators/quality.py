@@ -54,6 +54,9 @@ def log_quarantine(order_logs: DataFrame, receipt_logs: DataFrame, products: Dat
     Reasons that a row shows by itself come from one scan; ids that point nowhere
     are found by anti joins with the tables they should point to.  The parts are
     unioned, so a row with two reasons appears twice.
+
+    One order or value can hold a large share of the log.  Known ids are therefore
+    hashed, which needs memory for a task's ids only, where a sort would hold its log rows.
     """
     kind = F.col("status_type")
     own = {
@@ -67,15 +70,15 @@ def log_quarantine(order_logs: DataFrame, receipt_logs: DataFrame, products: Dat
     receipt_ids = receipt_logs.select(F.col("receipt_id").alias("_rid")).distinct()
     receipt_rows = order_logs.filter(kind == F.lit(settings.receipt_kind))
     parts.append(
-        receipt_rows.join(receipt_ids, F.col("status") == F.col("_rid"), "left_anti").withColumn("reason", F.lit("dangling_receipt"))
+        receipt_rows.join(receipt_ids.hint("shuffle_hash"), F.col("status") == F.col("_rid"), "left_anti").withColumn("reason", F.lit("dangling_receipt"))
     )
     product_ids = products.select(F.col("id").alias("_pid")).distinct()
     product_rows = order_logs.filter(kind == F.lit(settings.product_kind))
     parts.append(
-        product_rows.join(product_ids, F.col("status") == F.col("_pid"), "left_anti").withColumn("reason", F.lit("dangling_product"))
+        product_rows.join(product_ids.hint("shuffle_hash"), F.col("status") == F.col("_pid"), "left_anti").withColumn("reason", F.lit("dangling_product"))
     )
     order_ids = order_elements.select("order_id").distinct()
-    parts.append(order_logs.join(order_ids, "order_id", "left_anti").withColumn("reason", F.lit("unknown_order")))
+    parts.append(order_logs.join(order_ids.hint("shuffle_hash"), "order_id", "left_anti").withColumn("reason", F.lit("unknown_order")))
     out = parts[0].select(*LOG_COLUMNS, "reason")
     for p in parts[1:]:
         out = out.unionByName(p.select(*LOG_COLUMNS, "reason"))

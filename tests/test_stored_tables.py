@@ -5,6 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from orderpulse.config import DEFAULT_SETTINGS
+from orderpulse.operators.quality import log_quarantine
 from orderpulse.plans import jobs
 from orderpulse.plans.alert_plan import AlertPlan
 from orderpulse.plans.day_store import LogStores
@@ -109,6 +111,22 @@ def test_reruns_replace_what_they_stored(spark, data_dir, state_root):
         assert first and rows_of(job(spark, base, state_root=state_root)) == first
 
 
+def test_quarantine_does_not_sort_the_rows_of_a_busy_order(spark):
+    """One made-up order holds the log; the ids it is compared with are too many to send to every task."""
+    log = [status_row(ts(d % 28 + 1, d % 24), "busy", S["created"]) for d in range(200)]
+    log += [attr_row(ts(3), "busy", kind, value) for kind in ("product", "receipt") for value in ("known", "gone", None)]
+    t = tables(spark, log + log[:1], orders=("o1",), receipts=[("known", "RC-1", ts(2), 1, 1)] * 2, products=[("known", "Pump")])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = log_quarantine(t.order_logs, t.receipt_logs, t.products, t.order_elements, DEFAULT_SETTINGS)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        counts = {r.reason: r["count"] for r in found.groupBy("reason").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert counts == {"unknown_order": 207, "null_value": 2, "dangling_product": 2, "dangling_receipt": 2}
+
+
 def test_runs_read_both_logs_from_the_stores(spark, data_dir, state_root):
     t = read_tables(spark, f"{data_dir}/sf0.01")
     stores = LogStores(spark, state_root)
