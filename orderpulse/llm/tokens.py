@@ -7,7 +7,8 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, compress, pairwise, repeat
+from operator import is_
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -34,7 +35,8 @@ PLAIN = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
 
 #: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, from U+0100 on.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+BYTE_LETTERS = np.arange(256, dtype="<u2")
+BYTE_LETTERS[[b not in PRINTABLE for b in range(256)]] = np.arange(0x100, 0x200 - len(PRINTABLE))
 
 #: Characters of distinct pieces that a worker process remembers; ten million take about 340 MB.
 MEMORY = 10_000_000
@@ -85,7 +87,7 @@ class TextEncoder:
             joined = joined.lower()
         if self.drops_blank:
             joined = joined.replace(" ", "")
-        letters = joined.encode().decode("latin-1").translate(BYTE_LETTERS).split(chr(BYTE_LETTERS[10]))
+        letters = BYTE_LETTERS[np.frombuffer(joined.encode(), np.uint8)].tobytes().decode("utf-16-le").split(chr(BYTE_LETTERS[10]))
         found = self.merges.encode(letters, is_pretokenized=True, add_special_tokens=False)
         ids = array("I", found.ids).tobytes()
         sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
@@ -104,11 +106,12 @@ class TextEncoder:
         whole = {i for i, t in enumerate(texts) if t and self.special.search(t)}
         cut = [pieces(t) if t and i not in whole else [] for i, t in enumerate(texts)]
         found = [list(map(self.known.get, parts)) for parts in cut]
-        new = list({p for parts, ids in zip(cut, found) if None in ids for p, known in zip(parts, ids) if known is None})
+        unknown = [set(compress(parts, map(is_, ids, repeat(None)))) for parts, ids in zip(cut, found)]
+        new = list(set().union(*unknown))
         if new:
             self._learn(new)
             self.held += sum(map(len, new))
-        out = [b"".join(map(self.known.__getitem__, parts) if None in ids else ids) for parts, ids in zip(cut, found)]
+        out = [b"".join(map(self.known.__getitem__, parts) if lacks else ids) for parts, ids, lacks in zip(cut, found, unknown)]
         for i in whole:
             out[i] = self._encode([texts[i]])[0]
         return out
