@@ -29,6 +29,9 @@ UNIT = re.compile(
 PLAIN = re.compile(f" ?[{LETTER}]+|[.,;:!?]+")
 BLANK = re.compile(f"[{SPACE}]*")
 
+#: The vocabulary's letter for each byte, in the form that ``str.translate`` takes.
+LETTERS = BYTE_LETTERS.tobytes().decode("utf-16-le")
+
 
 class PrefixCounter(dict):
     """Changes of the token count at each character of a unit, by unit.
@@ -90,7 +93,7 @@ class PrefixCounter(dict):
     def __missing__(self, unit: str) -> bytes:
         if PLAIN.fullmatch(unit):
             data = unit.encode()
-            counts = self._piece(data.decode("latin-1").translate(BYTE_LETTERS))
+            counts = self._piece(data.decode("latin-1").translate(LETTERS))
             if len(data) > len(unit):  # keep the counts between characters
                 counts = [n for n, byte in zip(counts, data) if byte & 0xC0 != 0x80] + counts[-1:]
             deltas = bytes([(b - a) & 255 for a, b in pairwise(counts)])

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from orderpulse.llm import packing
 from orderpulse.llm.packing import pack_documents
-from orderpulse.llm.prefix_counts import counts_by_prefix, fitting_chars, prefix_token_counts
+from orderpulse.llm.prefix_counts import PrefixCounter, counts_by_prefix, fitting_chars, prefix_token_counts
 from orderpulse.llm.shared import new_folder, open_folder
 from orderpulse.llm.token_files import TokenFile, read_token_files, write_token_files
 from orderpulse.llm.tokens import TextEncoder
@@ -52,6 +52,12 @@ def test_counts_of_every_prefix(spark):
         assert found[i].fitting_chars == fitting_chars(found[i].changes, 7) == fits
 
 
+@pytest.mark.parametrize("word", ["plain", " blank", " Été", "Straße", "?!"])
+def test_prefix_counts_of_single_words(word):
+    changes = PrefixCounter(BYTES).changes(word)
+    assert counts_by_prefix(changes).tolist() == [len(encoded(BYTES, word[:end])) for end in range(1, len(word) + 1)]
+
+
 def test_totals_of_stored_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     whole = Tokenizer.from_file(BYTES)
