@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-from zlib import crc32
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,13 +47,8 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     out = new_folder(spark, "token-files")
     files = token_files.write_token_files(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), out, end_id=0)
 
-    def describe(batches):
-        for batch in batches:
-            sums = pa.array([crc32(ids) for ids in batch.column(3).to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], sums], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
     read = token_files.read_token_files(spark, out, files)
-    return read.mapInArrow(describe, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

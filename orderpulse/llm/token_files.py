@@ -33,6 +33,8 @@ FOOTER = struct.Struct("<IBI")
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 #: Of each document: its id, and whether that is null.
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "u1")])
+#: Characters of distinct pieces of text that the encoder remembers, beside the sorted rows that Spark holds.
+MEMORY = 4_000_000
 
 
 class TokenFileWriter:
@@ -108,13 +110,13 @@ def write_token_files(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = text_encoder(tokenizer, MEMORY)
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
         name, total, end = f"part-{TaskContext.get().partitionId():06d}.tokens", 0, np.array([end_id], "<u4")
         with new_file(folder, name) as out:
             writer = TokenFileWriter(out, width)
             for batch in batches:
-                for doc_id, data in zip(batch.column(0).to_pylist(), encoder.ids(batch.column(1).to_pylist())):
+                for doc_id, data in zip(batch.column(0).to_pylist(), encoder.ids(batch.column(1))):
                     ids = np.concatenate([np.frombuffer(data, "<u4"), end])
                     writer.add(doc_id, ids)
                     total += len(ids)

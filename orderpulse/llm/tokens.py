@@ -7,10 +7,10 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, compress, pairwise, repeat
-from operator import is_
+from itertools import accumulate, pairwise, repeat
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Unicode white space, as the tokenizers' split patterns understand it.
@@ -25,11 +25,10 @@ PIECE = re.compile(
     f" ?[{LETTER}]+(?=[{SPACE}.,;:!?]|$)|[.,;:!?]+(?=[{SPACE}]|$)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
-#: What keeps a text from being cut by replacement: white space other than single
-#: blanks and line ends, and marks that follow anything but a letter or digit.
-OTHER_SPACE = [chr(c) for c in [*b"\t\r\x0b\x0c\x85\xa0\x01", 0x130, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]]
-OTHER_SPACE += ["  ", "\n\n", " \n", "\n "]
-MARK_AFTER_MARK = re.compile(r"[.,](?=\s)(?<=[\W_].)")
+#: White space beyond ASCII, and the letter whose lower case has a mark of its own: such texts are cut by ``PIECE``.
+OTHER = re.compile(r"[\x85\xa0\u0130\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: The first two bytes of these characters in UTF-8.
+OTHER_BYTES = [0xC285, 0xC2A0, 0xC4B0, 0xE19A, 0xE280, 0xE281, 0xE380]
 
 PLAIN = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
 
@@ -41,16 +40,47 @@ BYTE_LETTERS[[b not in PRINTABLE for b in range(256)]] = np.arange(0x100, 0x200
 #: Characters of distinct pieces that a worker process remembers; ten million take about 340 MB.
 MEMORY = 10_000_000
 
-#: Characters of text handled at once.
-SLICE = 1_000_000
+#: Bytes of text handled at once.
+SLICE = 4_000_000
 
 
-def pieces(text: str) -> list[str]:
-    """The text cut where no merge can cross."""
-    if any(c in text for c in OTHER_SPACE) or MARK_AFTER_MARK.search(text):
-        return PIECE.findall(text)
-    cut = text.replace(" ", "\x01 ").replace("\n", "\x01\n\x01").replace(",\x01", "\x01,\x01").replace(".\x01", "\x01.\x01")
-    return cut.split("\x01")
+def piece_starts(data: bytes, bounds: np.ndarray, whole: list[bytes]) -> np.ndarray:
+    """Where pieces that merges never cross begin in joined texts.
+
+    ``bounds`` has the start of each text and the end of the last one.  Texts
+    that contain one of the strings ``whole`` are one piece.
+    """
+    chars = np.frombuffer(data, np.uint8)
+    space = (chars == 32) | (chars - 9 < 5)
+    closes = np.append(space[1:], True)  # white space or the text's end follows
+    closes[bounds[1:] - 1] = True
+    starts = space & ~closes  # the last white space before a word
+    starts[1:] |= space[1:] & ~space[:-1]
+    starts[1:] |= space[:-1] & (chars[:-1] != 32) & ~space[1:]
+
+    marks = np.flatnonzero(((chars == 44) | (chars == 46)) & closes)
+    marks = marks[marks > 1]
+    last, lead = chars[marks - 1], chars[marks - 2]
+    ascii_word = (last - 48 < 10) | ((last | 32) - 97 < 26)
+    latin = (lead == 0xC3) & (last != 0x97) & (last != 0xB7) | (lead == 0xD0) | (lead == 0xD1)
+    starts[marks[ascii_word | latin & (last >= 0x80) & (last < 0xC0)]] = True
+
+    starts[bounds[:-1][bounds[:-1] < len(data)]] = True
+    leads = np.flatnonzero(chars[:-1] >= 0xC2)
+    pairs = chars[leads].astype(np.uint16) << 8 | chars[leads + 1]
+    for i in np.unique(np.searchsorted(bounds, leads[np.isin(pairs, OTHER_BYTES)], "right") - 1).tolist():
+        first, end = bounds[i : i + 2].tolist()
+        text = data[first:end].decode()
+        if OTHER.search(text):
+            starts[first:end] = False
+            starts[[first + at for at in accumulate((len(p.encode()) for p in PIECE.findall(text)[:-1]), initial=0)]] = True
+    for string in whole:
+        at = data.find(string)
+        while at >= 0:
+            first, end = bounds[(i := np.searchsorted(bounds, at, "right")) - 1 : i + 1].tolist()
+            starts[first + 1 : end] = False
+            at = data.find(string, end)
+    return np.flatnonzero(starts)
 
 
 class TextEncoder:
@@ -58,22 +88,22 @@ class TextEncoder:
 
     For tokenizers that split at white space before merging (byte-level and
     word-end BPE), a text's ids are those of its pieces one after the other, so
-    repeated pieces cost a lookup.  New plain words go straight to the
-    tokenizer's merge model.  Texts that contain one of the tokenizer's special
-    strings go to the tokenizer whole.
+    each different piece is looked up once per slice of text.  New plain words
+    go straight to the tokenizer's merge model.  Texts that contain one of the
+    tokenizer's special strings go to the tokenizer whole.
     """
 
     def __init__(self, path: str, memory: int = MEMORY):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges = Tokenizer(self.tokenizer.model)
         self.lowers = self._encode(["A"]) == self._encode(["a"])
         self.drops_blank = self._encode([" a"]) == self._encode(["a"])
         probes = [" The", "the", " Été", "Straße", " international"]
-        self.direct = self._merge(probes) == self._encode(probes)
-        self.known: dict[str, bytes] = {"": b""}
+        self.direct = self._merge(probes) == self._encode(probes) and not any(PLAIN.fullmatch(s.decode()) for s in self.special)
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}  # pieces not met since ``known`` was begun
         self.held, self.memory = 0, memory
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -100,30 +130,46 @@ class TextEncoder:
             new = [p for p in new if p not in self.known]
         self.known.update(zip(new, self._encode(new)))
 
-    def _slice(self, texts: list[str | None]) -> list[bytes]:
-        if self.held > self.memory:
-            self.known, self.held = {"": b""}, 0
-        whole = {i for i, t in enumerate(texts) if t and self.special.search(t)}
-        cut = [pieces(t) if t and i not in whole else [] for i, t in enumerate(texts)]
-        found = [list(map(self.known.get, parts)) for parts in cut]
-        unknown = [set(compress(parts, map(is_, ids, repeat(None)))) for parts, ids in zip(cut, found)]
-        new = list(set().union(*unknown))
-        if new:
-            self._learn(new)
-            self.held += sum(map(len, new))
-        out = [b"".join(map(self.known.__getitem__, parts) if lacks else ids) for parts, ids, lacks in zip(cut, found, unknown)]
-        for i in whole:
-            out[i] = self._encode([texts[i]])[0]
-        return out
-
-    def ids(self, texts: list[str | None]) -> Iterator[bytes]:
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        """Ids of different pieces; those met least recently are forgotten once too many are held."""
+        if self.held > self.memory // 2:
+            self.known, self.earlier, self.held = {}, self.known, 0
+        found = list(map(self.known.get, pieces))
+        missing = [p for p, ids in zip(pieces, found) if ids is None]
+        if missing:
+            again = {p: ids for p in missing if (ids := self.earlier.get(p)) is not None}
+            self.known.update(again)
+            self._learn([p for p in missing if p not in again])
+            self.held += sum(map(len, missing))
+            found = list(map(self.known.__getitem__, pieces))
+        return found
+
+    def _slice(self, data: bytes, bounds: np.ndarray) -> Iterator[bytes]:
+        starts = piece_starts(data, bounds, self.special)
+        offsets = pa.py_buffer(np.append(starts, len(data)))
+        pieces = pa.LargeStringArray.from_buffers(len(starts), offsets, pa.py_buffer(data)).dictionary_encode()
+        ids = pa.array(self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        _, offsets, joined = ids.take(pieces.indices).buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.searchsorted(starts, bounds)].tolist()
+        joined = memoryview(joined or b"")
+        for first, end in pairwise(ends):
+            yield bytes(joined[first:end])
+
+    def ids(self, texts: pa.Array | list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; none for a null or empty text."""
-        first = size = 0
-        for end, text in enumerate(texts, 1):
-            size += len(text or "")
-            if size > SLICE or end == len(texts):
-                yield from self._slice(texts[first:end])
-                first, size = end, 0
+        if not len(texts):
+            return
+        texts = (texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).cast(pa.large_string()).fill_null("")
+        _, offsets, joined = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        first = 0
+        while first < len(texts):
+            end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE, "right")) - 1)
+            if bounds[end] > bounds[first]:
+                yield from self._slice(joined[int(bounds[first]) : int(bounds[end])].to_pybytes(), bounds[first : end + 1] - bounds[first])
+            else:
+                yield from repeat(b"", end - first)
+            first = end
 
 
 @lru_cache(maxsize=1)

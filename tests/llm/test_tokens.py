@@ -1,15 +1,17 @@
 """Token counts, token files and packing against the tokenizers library."""
 
 import os
+import random
 from array import array
 from functools import cache
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from orderpulse.llm import packing
+from orderpulse.llm import packing, tokens
 from orderpulse.llm.packing import pack_documents
 from orderpulse.llm.prefix_counts import PrefixCounter, counts_by_prefix, fitting_chars, prefix_token_counts
 from orderpulse.llm.shared import new_folder, open_folder
@@ -39,6 +41,20 @@ def test_ids_equal_the_library(path, spark, data_dir):
         assert ids == array("I", whole.encode(text or "", add_special_tokens=False).ids).tobytes(), (text or "")[:80]
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_ids_do_not_depend_on_the_texts_around(path, monkeypatch):
+    rng = random.Random(5)
+    signs = [*"abTH  \n\n\t\r..,,;!'_-12&é×÷İп北", "\xa0", "\u2003", "’", "\u0301", "the", "'s", "<|endoftext|>"]  # made-up texts
+    texts = [None, ",", "", " ", "\n", *("".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(3000)), "", None]
+    expected = [array("I", encoded(path, t)).tobytes() for t in texts]
+    monkeypatch.setattr(tokens, "SLICE", 500)
+    encoder = TextEncoder(path, memory=2000)  # forgets pieces again and again
+    assert list(encoder.ids(texts)) == expected
+    assert list(encoder.ids(pa.array(texts)[7:900])) == expected[7:900]
+    assert [next(encoder.ids([t])) for t in texts[:200]] == expected[:200]
+    assert len(encoder.known) + len(encoder.earlier) < 2000
+
+
 def test_counts_of_every_prefix(spark):
     texts = [t if t is None else t[:60] for t in TEXTS]
     found = {r.doc_id: r for r in prefix_token_counts(documents(spark, texts), BYTES, budget=7).collect()}
