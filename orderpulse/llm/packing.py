@@ -98,7 +98,7 @@ def pack_documents(
             for first in range(0, batch.num_rows, TEXTS):
                 ids_of, texts = batch.slice(first, TEXTS).columns
                 new = []
-                for doc_id, ids in zip(ids_of.to_pylist(), encoder.ids(texts.to_pylist())):
+                for doc_id, ids in zip(ids_of.to_pylist(), encoder.ids(texts)):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at : at + 4 * capacity]
